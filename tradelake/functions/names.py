@@ -44,3 +44,8 @@ def text_name(pdf_name: Column) -> Column:
 def trade_month(date: Column) -> Column:
     """``yyyy-MM`` of a date."""
     return F.date_format(date, "yyyy-MM")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

@@ -15,11 +15,12 @@ only when a row count of the stored dimension shows that it is small
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.keys import member_key, trade_id
 from tradelake.functions.names import hash_source, mask_source
+from tradelake.operators.ranking import global_rank
 from tradelake.sources.schemas import ALLOCATED, FEES
 
 # Largest dimension (in rows) that a lookup join broadcasts.
@@ -55,28 +56,9 @@ def stage_transactions(silver: DataFrame) -> DataFrame:
 
 
 def sequence_keys(members: DataFrame, key: str, key_name: str) -> DataFrame:
-    """Number distinct members 1.. in ascending order, without a single-task sort.
-
-    Members are range-partitioned and numbered within each partition; each
-    partition's offset is the count of all rows in earlier partitions (one
-    row per partition, so that table is tiny and safe to broadcast).
-    """
-    order = F.col(key).asc_nulls_last()
-    ranged = members.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order))
-    )
-    counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    return local.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_local")).cast("long").alias(key_name), key
-    )
+    """Number distinct members 1.. in ascending order (nulls last), without a single-task sort."""
+    ranked = global_rank(members, [F.col(key).asc_nulls_last()], key_name)
+    return ranked.select(key_name, key)
 
 
 def dim_brokerage_seq(silver: DataFrame) -> DataFrame:
@@ -156,10 +138,11 @@ def dim_hash(silver: DataFrame, dimension: str) -> DataFrame:
     )
 
 
-def fact_trades_hash(silver: DataFrame) -> DataFrame:
+def fact_trades_hash(silver: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Hash-keyed fact: trade id, four keys and the trade's measures.
 
     Keys are computed from the row's own values, so no lookup join is needed.
+    ``extra`` lists input columns to carry after the fact columns.
     """
     return silver.select(
         trade_id().alias("trade_id"),
@@ -172,6 +155,7 @@ def fact_trades_hash(silver: DataFrame) -> DataFrame:
         "gross_value",
         *ALLOCATED,
         "allocated_total_cost",
+        *(extra or []),
     )
 
 

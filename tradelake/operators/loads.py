@@ -1,47 +1,54 @@
 """Incremental loads into the hash-keyed gold tables, safe to stop and restart.
 
-A load takes silver rows tagged with a ``batch_id`` (for example the UTC date
-on which the notes arrived) and applies the batches in ascending order:
+A load takes silver rows and an ordering column (``order_col``, for example
+the UTC date on which each note arrived; larger means later). It applies
+them as consecutive batches in that order, in one pass:
 
 1. stage the rows with the file name hashed (kept until the load commits);
 2. append to each dimension only the members not stored yet;
-3. upsert the fact by ``trade_id``: stored rows whose id occurs in a batch
-   are deleted and the whole batch is inserted. Applying several batches in
-   one pass gives the same result as applying them one by one: each id keeps
-   the rows of the latest batch that holds it;
+3. upsert the fact by ``trade_id``: stored rows whose id occurs in the load
+   are deleted, and for each id the rows of its latest batch are inserted.
+   This is exactly the result of applying the batches one after another;
 4. write the new contents of every trade month the load touches to a
    staging folder, then swap only those month partitions into the fact.
 
-A small ledger records each step. A restarted load skips committed loads,
-finishes a load whose staged months were written but not swapped, and
-re-runs the idempotent earlier steps otherwise. The fact's untouched months
-are never rewritten, and a failed swap can always be redone from staging,
-so the fact is never left empty.
+A small ledger records each step. A restarted load skips a committed load,
+redoes the swap of a load whose months were staged, and re-runs the
+idempotent earlier steps otherwise. Untouched months are never rewritten,
+and the swap always reads a complete staging copy, so a failed swap can be
+redone and never leaves the fact empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.names import trade_month
-from tradelake.operators.gold import DIMENSIONS, dim_hash, fact_trades_hash, stage_transactions
+from tradelake.operators.gold import (
+    DIMENSIONS,
+    dim_hash,
+    fact_trades_hash,
+    gold_trades,
+    stage_transactions,
+)
 from tradelake.sources.lake import Lake
 from tradelake.sources.schemas import DIM_HASH, FACT_HASH
 
-LEDGER_STEPS = ("staged", "dimensions", "fact_staged", "committed")
-
 StepHook = Callable[[str, str], None]
 
+FACT_STORED = FACT_HASH.add("trade_month", "string")
+LEDGER_SCHEMA = "load_id string, step string, at timestamp"
+
 
 def _no_hook(load_id: str, step: str) -> None:
     return None
 
 
 class GoldStore:
-    """The hash-keyed gold tables under one lake root."""
+    """The hash-keyed gold tables (four dimensions and the fact) under one lake root."""
 
     FACT = "gold/fact_trades"
     LEDGER = "gold/_loads"
@@ -53,32 +60,22 @@ class GoldStore:
     # -- reading ---------------------------------------------------------
 
     def dimension(self, name: str) -> DataFrame:
-        schema = DIM_HASH[name]
-        df = self.lake.read_or_empty(f"gold/dim_{name}", schema)
-        # An append cut short by a lost driver could leave a repeated member;
-        # readers always see each member once.
-        return df.dropDuplicates([DIMENSIONS[name]])
+        return self.lake.read_or_empty(f"gold/dim_{name}", DIM_HASH[name])
 
     def fact(self) -> DataFrame:
-        return self.lake.read_or_empty(
-            self.FACT, FACT_HASH.add("trade_month", "string")
-        ).select(*FACT_HASH.fieldNames())
-
-    def _fact_with_month(self) -> DataFrame:
-        return self.lake.read_or_empty(self.FACT, FACT_HASH.add("trade_month", "string"))
+        return self.lake.read_or_empty(self.FACT, FACT_STORED).select(*FACT_HASH.fieldNames())
 
     def ledger(self) -> DataFrame:
-        return self.lake.read_or_empty(
-            self.LEDGER, "load_id string, step string, at timestamp"
-        )
+        return self.lake.read_or_empty(self.LEDGER, LEDGER_SCHEMA)
 
-    def _steps_done(self, load_id: str) -> set[str]:
+    def steps_done(self, load_id: str) -> set[str]:
         rows = self.ledger().where(F.col("load_id") == load_id).select("step").distinct().collect()
         return {r.step for r in rows}
 
-    def _mark(self, load_id: str, step: str) -> None:
+    def _mark(self, load_id: str, step: str, on_step: StepHook) -> None:
         row = self.spark.createDataFrame([(load_id, step)], "load_id string, step string")
         self.lake.append(row.withColumn("at", F.current_timestamp()), self.LEDGER)
+        on_step(load_id, step)
 
     # -- loading ---------------------------------------------------------
 
@@ -86,85 +83,68 @@ class GoldStore:
         self,
         silver: DataFrame,
         load_id: str,
-        batch_col: str = "batch_id",
+        order_col: str | None = None,
         on_step: StepHook = _no_hook,
     ) -> None:
-        """Apply the batches in ``silver`` (ordered by ``batch_col``) as one load.
+        """Apply the silver rows as batches ordered by ``order_col`` (one batch if None).
 
         ``load_id`` names the load in the ledger; submitting a committed load
-        again changes nothing. ``on_step(load_id, step)`` is called after each
-        step is recorded, for progress reporting.
+        again changes nothing. ``on_step(load_id, step)`` runs after each
+        step is recorded.
         """
-        done = self._steps_done(load_id)
+        done = self.steps_done(load_id)
         if "committed" in done:
             return
         staged_path = f"gold/_staging/{load_id}/batch"
         months_path = f"gold/_staging/{load_id}/fact_months"
 
         if "staged" not in done:
-            staged = silver.select(stage_transactions(silver).columns and "*")
+            order = F.col(order_col) if order_col else F.lit(0)
+            staged = stage_transactions(silver).withColumn("_order", order)
             self.lake.replace(staged, staged_path)
-            self._mark(load_id, "staged")
-            on_step(load_id, "staged")
+            self._mark(load_id, "staged", on_step)
         batch = self.lake.read(staged_path)
 
         if "dimensions" not in done:
             for name in DIMENSIONS:
                 self._append_new_members(batch, name)
-            self._mark(load_id, "dimensions")
-            on_step(load_id, "dimensions")
+            self._mark(load_id, "dimensions", on_step)
 
         if "fact_staged" not in done:
-            self.lake.replace(self._merged_months(batch, batch_col), months_path, ["trade_month"])
-            self._mark(load_id, "fact_staged")
-            on_step(load_id, "fact_staged")
+            self.lake.replace(self._merged_months(batch), months_path, ["trade_month"])
+            self._mark(load_id, "fact_staged", on_step)
 
-        merged = self.lake.read(months_path, FACT_HASH.add("trade_month", "string"))
+        merged = self.lake.read(months_path, FACT_STORED)
         self.lake.replace_partitions(merged, self.FACT, ["trade_month"])
-        self._mark(load_id, "committed")
-        on_step(load_id, "committed")
+        self._mark(load_id, "committed", on_step)
 
     def _append_new_members(self, batch: DataFrame, name: str) -> None:
+        """Append the batch's members that are not stored yet; a null matches a stored null."""
         col = DIMENSIONS[name]
         members = dim_hash(batch, name)
-        stored = self.dimension(name)
-        new = members.join(
-            stored.select(F.col(col).alias("_stored")),
-            members[col].eqNullSafe(F.col("_stored")),
-            "left_anti",
-        )
+        stored = self.dimension(name).select(F.col(col).alias("_stored"))
+        new = members.join(stored, members[col].eqNullSafe(F.col("_stored")), "left_anti")
         self.lake.append(new.select(*DIM_HASH[name].fieldNames()), f"gold/dim_{name}")
 
-    def _merged_months(self, batch: DataFrame, batch_col: str) -> DataFrame:
-        """New contents of every trade month that the batches touch."""
-        rows = fact_trades_hash(batch).withColumns(
-            {"trade_month": trade_month(F.col("trading_date")), "_batch": F.col(batch_col)}
-        ) if False else batch.select(
-            "*",
-            trade_month(F.col("trading_date")).alias("trade_month"),
-            F.col(batch_col).alias("_batch"),
+    def _merged_months(self, batch: DataFrame) -> DataFrame:
+        """New contents of every trade month that the load touches."""
+        keyed = fact_trades_hash(batch, extra=["_order", "trading_date"]).withColumn(
+            "trade_month", trade_month(F.col("trading_date"))
         )
-        fact_rows = rows.select(
-            *fact_trades_hash(rows).columns and [], "*"
-        ) if False else rows
-        keyed = fact_trades_hash_with(fact_rows)
-        # Within the load, each id keeps only the rows of its latest batch.
-        latest = keyed.withColumn(
-            "_latest", F.max("_batch").over(Window.partitionBy("trade_id"))
-        ).where(F.col("_batch") == F.col("_latest"))
+        # Each id keeps the rows of the latest batch that holds it. The
+        # partial aggregate runs before the shuffle, so a hot id is combined
+        # inside each task.
+        last = keyed.groupBy("trade_id").agg(F.max("_order").alias("_last"))
+        latest = keyed.join(last, "trade_id").where(F.col("_order") == F.col("_last"))
+        # Months of a load are bounded by the calendar span of its batches.
         months = [r.trade_month for r in keyed.select("trade_month").distinct().collect()]
-        stored = self._fact_with_month().where(F.col("trade_month").isin(months))
-        kept = stored.join(latest.select("trade_id").distinct(), "trade_id", "left_anti")
-        return kept.unionByName(latest.select(*FACT_HASH.fieldNames(), "trade_month"))
-
-
-def fact_trades_hash_with(rows: DataFrame) -> DataFrame:
-    """The hash fact of ``rows`` plus their ``trade_month`` and ``_batch`` columns."""
-    fact = fact_trades_hash(rows)
-    extra = rows.select("trade_month", "_batch")
-    return rows.select(*fact.columns, "trade_month", "_batch") if False else _with_extra(rows)
+        stored = self.lake.read_or_empty(self.FACT, FACT_STORED).where(F.col("trade_month").isin(months))
+        kept = stored.join(last.select("trade_id"), "trade_id", "left_anti")
+        return kept.unionByName(latest.select(*FACT_STORED.fieldNames()))
 
 
-def _with_extra(rows: DataFrame) -> DataFrame:
-    keyed = rows.withColumn("_fact", F.struct(*[c for c in fact_trades_hash(rows).columns]))
-    return keyed
+def gold_view(store: GoldStore) -> DataFrame:
+    """The flat trade view over the stored gold tables."""
+    return gold_trades(
+        store.fact(), store.dimension("date"), store.dimension("operation"), store.dimension("asset")
+    )

@@ -78,15 +78,29 @@ def _fee(lines: Column, label: str) -> Column:
     return F.when(pos.isNull() | (pos <= 1), F.lit(0).cast(MONEY)).otherwise(value)
 
 
-def _candidates(lines: Column, n: Column, layout: NoteLayout) -> Column:
-    """Array of candidate trades, one per anchor line, in anchor order."""
-    anchors = _positions(lines, lambda line: line.isin(*layout.anchors))
-    digits = _positions(lines, is_ascii_digits)
+def _candidates(lines: Column, layout: NoteLayout) -> Column:
+    """Array of candidate trades, one per anchor line, in anchor order.
+
+    Reads the materialised columns ``anchors`` and ``digits`` (ascending
+    1-based positions of anchor lines and all-digit lines). The first digit
+    line after each anchor is found by sorting both position lists together
+    (n log n, instead of searching the digit list once per anchor): the j-th
+    anchor at merged index k has k - j digit lines before it, so its
+    quantity line is digit number k - j + 1.
+    """
+    anchors, digits, n = F.col("anchors"), F.col("digits"), F.col("line_count")
+    merged = F.array_sort(
+        F.concat(
+            F.transform(anchors, lambda a: F.struct(a.alias("p"), F.lit(0).alias("kind"))),
+            F.transform(digits, lambda d: F.struct(d.alias("p"), F.lit(1).alias("kind"))),
+        )
+    )
+    anchor_index = F.array_compact(F.transform(merged, lambda x, k: F.when(x["kind"] == 0, k)))
 
-    def locate(a: Column) -> Column:
-        first = F.array_min(F.filter(digits, lambda d: d > a))
+    def locate(k: Column, j: Column) -> Column:
+        first = F.try_element_at(digits, k - j + 1)
         return F.struct(
-            a.cast("int").alias("anchor_pos"),
+            F.element_at(anchors, j + 1).cast("int").alias("anchor_pos"),
             F.when(first + 3 <= n, first).cast("int").alias("qty_pos"),
         )
 
@@ -110,7 +124,7 @@ def _candidates(lines: Column, n: Column, layout: NoteLayout) -> Column:
             F.when(q.isNotNull(), _line_at(lines, asset_pos)).alias("asset_text"),
         )
 
-    return F.transform(F.transform(anchors, locate), fields)
+    return F.transform(F.transform(anchor_index, locate), fields)
 
 
 def _typed_trades(candidates: Column, layout: NoteLayout) -> Column:
@@ -131,6 +145,23 @@ def _typed_trades(candidates: Column, layout: NoteLayout) -> Column:
     )
 
 
+def rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, without a filter that reaches the parse.
+
+    A filter on a parse result is pushed below the projections that compute
+    it, inlining the whole per-note parse into the predicate (and Spark
+    infers such filters for every ``explode``). Instead each row passes
+    through an outer generator with a keep mark, and only the mark, which
+    exists above the generator, is filtered; the parse runs once per note.
+    """
+    marked = F.struct(*[F.col(c) for c in df.columns], F.lit(True).alias("_keep"))
+    return (
+        df.select(F.inline_outer(F.when(cond, F.array(marked))))
+        .where(F.col("_keep"))
+        .drop("_keep")
+    )
+
+
 def parse_note_rows(
     notes: DataFrame, layout: NoteLayout = DEFAULT_LAYOUT, keep_lines: bool = False
 ) -> DataFrame:
@@ -140,14 +171,10 @@ def parse_note_rows(
     ``brokerage, date_text, trading_date, line_count, date_labels, fees...,
     candidates, trades, reason`` (and ``lines`` with ``keep_lines``).
     ``reason`` is null for an accepted note. Candidates, trades and fees are
-    only filled for the configured broker.
+    only filled for the configured broker. Select subsets with ``rows_where``.
     """
     df = with_lines(notes)
     lines = F.col("lines")
-    n = F.size(lines)
-    date_labels = _positions(lines, lambda line: line.contains(layout.date_label))
-    label_pos = F.array_max(F.col("date_labels"))
-    date_text = F.when(label_pos < F.col("line_count"), _line_at(lines, label_pos + 1))
     is_broker = F.col("brokerage").isNotNull()
     df = df.select(
         "*",
@@ -155,9 +182,13 @@ def parse_note_rows(
             F.exists(lines, lambda line: line.contains(layout.broker_token)),
             F.lit(layout.broker_name),
         ).alias("brokerage"),
-        n.cast("int").alias("line_count"),
-        date_labels.alias("date_labels"),
+        F.size(lines).cast("int").alias("line_count"),
+        _positions(lines, lambda line: line.contains(layout.date_label)).alias("date_labels"),
+        _positions(lines, lambda line: line.isin(*layout.anchors)).alias("anchors"),
+        _positions(lines, is_ascii_digits).alias("digits"),
     )
+    label_pos = F.array_max(F.col("date_labels"))
+    date_text = F.when(label_pos < F.col("line_count"), _line_at(lines, label_pos + 1))
     df = df.select(
         "*",
         date_text.alias("date_text"),
@@ -165,8 +196,8 @@ def parse_note_rows(
         F.when(is_broker, _fee(lines, layout.emoluments_label)).alias("emoluments"),
         F.when(is_broker, F.lit(0).cast(MONEY)).alias("brokerage_fee"),
         F.when(is_broker, _fee(lines, layout.transfer_label)).alias("asset_transfer_fee"),
-        F.when(is_broker, _candidates(lines, F.col("line_count"), layout)).alias("candidates"),
-    )
+        F.when(is_broker, _candidates(lines, layout)).alias("candidates"),
+    ).drop("anchors", "digits")
     df = df.withColumns(
         {
             "trading_date": br_date(F.col("date_text")),
@@ -196,22 +227,29 @@ def note_headers(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_notes(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("file_path", "source_file", "reason")
+    return rows_where(parsed.select("file_path", "source_file", "reason"), F.col("reason").isNotNull())
 
 
 def accepted_notes(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
+    return rows_where(parsed, F.col("reason").isNull())
 
 
 def note_fees(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("brokerage").isNotNull()).select("file_path", *FEES)
+    return rows_where(parsed.select("file_path", "brokerage", *FEES), F.col("brokerage").isNotNull()).drop(
+        "brokerage"
+    )
 
 
 def trade_candidates(parsed: DataFrame) -> DataFrame:
     """One row per anchor line of the broker's notes, with the raw field lines."""
-    return parsed.where(F.col("brokerage").isNotNull()).select(
-        "file_path", F.explode("candidates").alias("c")
-    ).select("file_path", "c.*")
+    # Candidates are null for other brokers, so the generator drops them.
+    # ``inline_outer`` yields the struct fields as columns directly (no
+    # per-field extraction to copy the parse), and as an outer generator it
+    # gets no inferred filter pushed into the parse. Notes of other brokers
+    # and notes without anchors give one all-null row, dropped here.
+    return parsed.select("file_path", F.inline_outer("candidates")).where(
+        F.col("anchor_pos").isNotNull()
+    )
 
 
 def parsed_trades(parsed: DataFrame) -> DataFrame:
@@ -219,7 +257,7 @@ def parsed_trades(parsed: DataFrame) -> DataFrame:
     accepted = accepted_notes(parsed)
     return accepted.select(
         "file_path",
-        base_name(F.col("file_path")).alias("source_file"),
+        F.coalesce(F.col("source_file"), base_name(F.col("file_path"))).alias("source_file"),
         "trading_date",
         "brokerage",
         *FEES,
@@ -284,8 +322,7 @@ def amounts_of_lines(notes: DataFrame) -> DataFrame:
 
 def dates_of_headers(parsed: DataFrame) -> DataFrame:
     return (
-        parsed.select("date_text")
-        .where(F.col("date_text").isNotNull())
+        rows_where(parsed.select("date_text"), F.col("date_text").isNotNull())
         .distinct()
         .select("date_text", br_date(F.col("date_text")).alias("trading_date"))
     )

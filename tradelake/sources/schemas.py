@@ -127,3 +127,14 @@ DIM_HASH = {
     "operation": _s(("operation_key", StringType()), ("operation", StringType())),
     "date": _s(("date_key", StringType()), ("trading_date", DateType())),
 }
+
+# Bronze --------------------------------------------------------------------
+
+BRONZE_TEXTS = _s(("file_path", StringType()), ("source_file", StringType()), ("text", StringType()))
+
+INGEST_REPORT = _s(
+    ("pdf_path", StringType()),
+    ("source_file", StringType()),
+    ("status", StringType()),
+    ("text", StringType()),
+)
