@@ -25,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tradelake.functions.names import trade_month
 from tradelake.operators.gold import (
@@ -35,11 +36,11 @@ from tradelake.operators.gold import (
     stage_transactions,
 )
 from tradelake.sources.lake import Lake
-from tradelake.sources.schemas import DIM_HASH, FACT_HASH
+from tradelake.sources.schemas import DIM_HASH, FACT_HASH, with_field
 
 StepHook = Callable[[str, str], None]
 
-FACT_STORED = FACT_HASH.add("trade_month", "string")
+FACT_STORED = with_field(FACT_HASH, "trade_month", StringType())
 LEDGER_SCHEMA = "load_id string, step string, at timestamp"
 
 

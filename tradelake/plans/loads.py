@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tradelake.functions.names import trade_month, utc_date
 from tradelake.operators.allocation import allocate_trades
@@ -14,7 +15,7 @@ from tradelake.operators.loads import GoldStore, gold_view
 from tradelake.plans.common import parsed_notes, run_lake
 from tradelake.plans.notes import write_text_silver
 from tradelake.sources import tables
-from tradelake.sources.schemas import NOTE_SILVER, SILVER
+from tradelake.sources.schemas import NOTE_SILVER, SILVER, with_field
 
 BATCH_COL = "batch_date"
 
@@ -79,4 +80,4 @@ def silver_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         partition_by=["trade_month"],
         allow_empty=False,
     )
-    return lake.read("silver/transactions", SILVER.add("trade_month", "string"))
+    return lake.read("silver/transactions", with_field(SILVER, "trade_month", StringType()))

@@ -138,3 +138,8 @@ INGEST_REPORT = _s(
     ("status", StringType()),
     ("text", StringType()),
 )
+
+
+def with_field(schema: StructType, name: str, data_type) -> StructType:
+    """A copy of ``schema`` with one more nullable field (``StructType.add`` changes it in place)."""
+    return StructType([*schema.fields, StructField(name, data_type, True)])
