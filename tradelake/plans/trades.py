@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import audits, deliveries, linking, reports
+from tradelake.operators import assets, audits, deliveries, linking, lots, reports
 from tradelake.operators.allocation import conform_trades, distinct_trades, note_totals as totals_of
 from tradelake.operators.ranking import global_rank
 from tradelake.plans.common import run_lake, silver
@@ -145,3 +145,18 @@ def mask_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hash_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.hashed_sources(_all_source_names(spark, tables_dir))
+
+
+# Holdings and classification ---------------------------------------------------
+
+
+def fifo_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lots.fifo_lots(silver(spark, tables_dir))
+
+
+def realized_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lots.realized_pnl(silver(spark, tables_dir))
+
+
+def asset_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assets.asset_classes(silver(spark, tables_dir))
