@@ -6,16 +6,15 @@ allocated fee is ``fee * weight``; money is summed as exact decimals and only
 the division and the allocations are doubles, so totals never depend on row
 order.
 
-Scale notes: copies of a trade are removed by a hash aggregate whose partial
-(map-side) step collapses repeated rows before the shuffle, and the note
-total is an aggregate joined back on ``source_file`` instead of a window, so
-a single huge note is split by adaptive skew-join handling rather than
-landing whole in one task.
+Scale notes: the trades are hash-partitioned on the note once; removing
+copies (clustered on note and position) and the note's gross total (a window
+over the note) then reuse that partitioning, so silver costs one shuffle and
+one scan. A note is one file, so its trades are bounded by one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.sources.schemas import ALLOCATED, FEES, MONEY, SILVER, SUM_MONEY, TRADES
@@ -82,12 +81,10 @@ def allocate_trades(trades: DataFrame, keep: list[str] | None = None) -> DataFra
     through after the silver columns.
     """
     keep = keep or []
-    base = conform_trades(distinct_trades(trades)).select(
-        *[f.name for f in TRADES.fields], *keep
-    )
-    totals = note_totals(base).select(NOTE_KEY, "gross_total")
-    joined = base.join(totals, NOTE_KEY, "left")
-    out = with_allocation(joined, F.col("gross_total"))
+    by_note = trades.repartition(NOTE_KEY)
+    base = conform_trades(distinct_trades(by_note)).select(*[f.name for f in TRADES.fields], *keep)
+    gross_total = F.sum("gross_value").over(Window.partitionBy(NOTE_KEY)).cast(SUM_MONEY)
+    out = with_allocation(base.withColumn("_gross_total", gross_total), F.col("_gross_total"))
     return out.select(*[f.name for f in SILVER.fields], *keep)
 
 

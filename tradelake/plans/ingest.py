@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import ingest, notes
-from tradelake.plans.common import landing_dir, run_lake
+from tradelake.plans.common import landing_dir, note_texts, run_lake
 from tradelake.sources import tables
 from tradelake.sources.lake import Lake
 from tradelake.sources.schemas import BRONZE_TEXTS, INGEST_REPORT, TRADES
@@ -46,7 +46,7 @@ TRADE_COLUMNS = [f.name for f in TRADES.fields]
 
 def combine_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades of bronze texts, landed PDFs and the typed feed in one table, with lineage."""
-    from_texts = notes.parse_notes(notes.parse_note_rows(tables.note_texts(spark, tables_dir)))
+    from_texts = notes.parse_notes(notes.parse_note_rows(note_texts(spark, tables_dir)))
     landed = ingest.ingest_landing(
         tables.pdf_files(spark, tables_dir), tables.note_pages(spark, tables_dir), landing_dir(spark)
     )

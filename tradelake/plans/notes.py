@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import deliveries, ingest, notes
-from tradelake.plans.common import parsed_notes, run_lake
+from tradelake.plans.common import note_texts, parsed_notes, run_lake
 from tradelake.sources import tables
 from tradelake.sources.schemas import NOTE_SILVER, REJECTS
 
@@ -20,7 +20,7 @@ def scan_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def note_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return notes.note_lines(tables.note_texts(spark, tables_dir))
+    return notes.note_lines(note_texts(spark, tables_dir))
 
 
 def note_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def parse_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return notes.amounts_of_lines(tables.note_texts(spark, tables_dir))
+    return notes.amounts_of_lines(note_texts(spark, tables_dir))
 
 
 def br_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
