@@ -138,7 +138,10 @@ class GoldStore:
         last = keyed.groupBy("trade_id").agg(F.max("_order").alias("_last"))
         latest = keyed.join(last, "trade_id").where(F.col("_order") == F.col("_last"))
         # Months of a load are bounded by the calendar span of its batches.
-        months = [r.trade_month for r in keyed.select("trade_month").distinct().collect()]
+        months = [
+            r.trade_month
+            for r in batch.select(trade_month(F.col("trading_date")).alias("trade_month")).distinct().collect()
+        ]
         stored = self.lake.read_or_empty(self.FACT, FACT_STORED).where(F.col("trade_month").isin(months))
         kept = stored.join(last.select("trade_id"), "trade_id", "left_anti")
         return kept.unionByName(latest.select(*FACT_STORED.fieldNames()))

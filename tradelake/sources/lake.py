@@ -99,13 +99,13 @@ class Lake:
                 f"refusing to replace {self.path(name)} with an empty result; "
                 "pass allow_empty=True to do so"
             )
-        writer = df.write.mode("overwrite")
+        writer = _by_partition(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
+        writer = _by_partition(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -113,8 +113,22 @@ class Lake:
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Rewrite only the partitions present in ``df``; all others stay untouched."""
         (
-            df.write.mode("overwrite")
+            _by_partition(df, partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
+
+
+def _by_partition(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution coalesce small groups and
+    split large ones to the advisory size, so each partition folder gets a
+    few well-sized files instead of one small file per task, and a hot
+    month or bucket is still written by several tasks.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
