@@ -5,7 +5,7 @@ import os
 import pytest
 from compare import compare, duckdb_rows, spark_rows
 
-from tradelake.plans import gold, gold_sql, ingest, ingest_sql, loads, notes, trades, trades_sql
+from tradelake.plans import gold, gold_sql, ingest, ingest_sql, loads, notes, notes_sql, trades, trades_sql
 
 CASES = {
     "silver_transactions": (trades.silver_transactions, trades_sql.SILVER_TRANSACTIONS),
@@ -47,6 +47,17 @@ CASES = {
     "silver_roundtrip": (loads.silver_roundtrip, gold_sql.SILVER_ROUNDTRIP),
     "silver_to_gold_full": (gold.silver_to_gold_full, gold_sql.SILVER_TO_GOLD_FULL),
     "audit_keys": (gold.audit_keys, gold_sql.AUDIT_KEYS),
+    "note_lines": (notes.note_lines, notes_sql.NOTE_LINES),
+    "note_headers": (notes.note_headers, notes_sql.NOTE_HEADERS),
+    "br_dates": (notes.br_dates, notes_sql.BR_DATES),
+    "br_amounts": (notes.br_amounts, notes_sql.BR_AMOUNTS),
+    "note_fees": (notes.note_fees, notes_sql.NOTE_FEES),
+    "trade_candidates": (notes.trade_candidates, notes_sql.TRADE_CANDIDATES),
+    "normalize_assets": (notes.normalize_assets, notes_sql.NORMALIZE_ASSETS),
+    "rejected_notes": (notes.rejected_notes, notes_sql.REJECTED_NOTES),
+    "parse_notes": (notes.parse_notes, notes_sql.PARSE_NOTES),
+    "text_to_silver": (notes.text_to_silver, notes_sql.TEXT_TO_SILVER),
+    "audit_notes": (notes.audit_notes, notes_sql.AUDIT_NOTES),
 }
 
 
@@ -58,7 +69,9 @@ def test_job_matches_reference_sql(spark, sf_small, name):
     assert compare(*got, *want) is None, compare(*got, *want)
 
 
-@pytest.mark.parametrize("name", ["silver_transactions", "audit_gross", "feed_repeats", "redelivered_notes"])
+@pytest.mark.parametrize(
+    "name", ["silver_transactions", "audit_gross", "feed_repeats", "redelivered_notes", "parse_notes", "rejected_notes"]
+)
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
