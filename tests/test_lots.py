@@ -3,6 +3,7 @@
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradelake.operators import lots
 from tradelake.plans.common import silver
@@ -61,3 +62,38 @@ def test_realised_results_match_a_plain_fifo(trades):
     for key, (matched, pnl) in want.items():
         assert got[key][0] == matched
         assert got[key][1] == pytest.approx(pnl, rel=1e-9, abs=1e-6)
+
+
+def test_realised_totals_per_account_and_asset_match_a_plain_fifo(trades):
+    df, rows = trades
+    _, per_sell = _brute_force(rows)
+    pair_of = {(r.source_file, r.trade_seq): (r.account, r.asset) for r in rows}
+    want = defaultdict(lambda: [0, 0.0])
+    for key, (matched, pnl) in per_sell.items():
+        want[pair_of[key]][0] += matched
+        want[pair_of[key]][1] += pnl
+    got = {(r.account, r.asset): (r.matched_quantity, r.realized_pnl) for r in lots.realized_pnl(df).collect()}
+    assert got.keys() == want.keys()
+    for pair, (matched, pnl) in want.items():
+        assert got[pair][0] == matched
+        assert got[pair][1] == pytest.approx(pnl, rel=1e-9, abs=1e-6)
+
+
+def test_names_without_an_account_form_their_own_group(spark):
+    from decimal import Decimal
+
+    # Made-up trades: one buy and one sell of the same asset in notes without an account number.
+    rows = [
+        ("nota-a.txt", 1, "2024-01-02", "B", 10, 100.0),
+        ("nota-b.txt", 1, "2024-01-03", "S", 4, 60.0),
+    ]
+    df = spark.createDataFrame(
+        [(f, s, d, op, "ACME ON", q, Decimal("0.00"), c) for f, s, d, op, q, c in rows],
+        "source_file string, trade_seq int, trading_date string, operation string, asset string, "
+        "quantity bigint, gross_value decimal(18,2), allocated_total_cost double",
+    ).withColumn("trading_date", F.to_date("trading_date"))
+    out = lots.fifo_lots(df).collect()
+    assert [(r.account, r.open_quantity) for r in out] == [(None, 6)]
+    pnl = lots.realized_pnl(df).collect()[0]
+    assert pnl.account is None and pnl.matched_quantity == 4
+    assert pnl.realized_pnl == pytest.approx(60.0 - 4 * 10.0)
