@@ -8,7 +8,7 @@ byte-exact while the shuffle stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.names import hash_source, mask_source, utc_date
@@ -76,15 +76,12 @@ def duplicate_note_texts(texts: DataFrame) -> DataFrame:
         .select("_digest")
     )
     candidates = present.join(shared, "_digest", "left_semi")
-    group = Window.partitionBy("_digest", "text")
-    return (
-        candidates.select(
-            "file_path",
-            F.min("file_path").over(group).alias("group_first"),
-            F.count(F.lit(1)).over(group).alias("group_size"),
-        )
-        .where(F.col("group_size") >= 2)
-    )
+    # Exact groups among the candidates; the aggregate is combined inside
+    # each task before its shuffle, so a text copied many times stays cheap.
+    groups = candidates.groupBy("_digest", "text").agg(
+        F.min("file_path").alias("group_first"), F.count(F.lit(1)).alias("group_size")
+    ).where(F.col("group_size") >= 2)
+    return candidates.join(groups, ["_digest", "text"]).select("file_path", "group_first", "group_size")
 
 
 def source_names(*frames: DataFrame) -> DataFrame:
