@@ -173,7 +173,7 @@ def parse_note_rows(
     ``reason`` is null for an accepted note. Candidates, trades and fees are
     only filled for the configured broker. Select subsets with ``rows_where``.
     """
-    df = with_lines(notes)
+    df = with_lines(notes.select("file_path", "source_file", "text"))
     lines = F.col("lines")
     is_broker = F.col("brokerage").isNotNull()
     df = df.select(

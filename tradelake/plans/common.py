@@ -38,8 +38,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
 
 def note_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze note texts, spread over the cores for parsing."""
-    return spread_for_cpu(tables.note_texts(spark, tables_dir))
+    """Bronze note texts (path, name, text), spread over the cores for parsing."""
+    return spread_for_cpu(tables.note_texts(spark, tables_dir).select("file_path", "source_file", "text"))
 
 
 def parsed_notes(spark: SparkSession, tables_dir: str, keep_lines: bool = False) -> DataFrame:
