@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from tradelake.functions.names import trade_month
 from tradelake.operators.allocation import allocate_trades
 from tradelake.operators.notes import parse_note_rows
 from tradelake.sources import tables
 from tradelake.sources.lake import Lake, ensure_checkpoint_dir, new_run_root
+from tradelake.sources.schemas import with_field
 
 # Configured folder where PDFs land; only files directly inside it are read.
 LANDING_CONF = "spark.tradelake.landingDir"
@@ -51,3 +55,22 @@ def run_lake(spark: SparkSession, name: str) -> Lake:
     """A fresh lake root for one run of a job, on the session's shared storage."""
     ensure_checkpoint_dir(spark)
     return Lake(spark, new_run_root(spark, name))
+
+
+def store_silver(lake: Lake, rows: DataFrame, name: str, allow_empty: bool = False) -> None:
+    """Replace a silver table, stored partitioned by trade month (``yyyy-MM``).
+
+    Month folders let loads and reports that touch a few months read only
+    those; an empty result never replaces stored silver unless allowed.
+    """
+    lake.replace(
+        rows.withColumn("trade_month", trade_month(F.col("trading_date"))),
+        name,
+        partition_by=["trade_month"],
+        allow_empty=allow_empty,
+    )
+
+
+def load_silver(lake: Lake, name: str, schema: StructType) -> DataFrame:
+    """A stored silver table with its declared schema, without the month column."""
+    return lake.read(name, with_field(schema, "trade_month", StringType())).drop("trade_month")

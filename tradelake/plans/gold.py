@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import audits, gold, reports
-from tradelake.plans.common import run_lake, silver
+from tradelake.plans.common import load_silver, run_lake, silver, store_silver
 from tradelake.sources.lake import Lake
+from tradelake.sources.schemas import SILVER
 
 SEQ_DIMENSIONS = {
     "brokerage": gold.dim_brokerage_seq,
@@ -114,8 +115,8 @@ def silver_to_gold_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = run_lake(spark, "gold-audit")
-    lake.replace(silver(spark, tables_dir), "silver/transactions")
-    rows = lake.read("silver/transactions")
+    store_silver(lake, silver(spark, tables_dir), "silver/transactions")
+    rows = load_silver(lake, "silver/transactions", SILVER)
     fact = build_full_gold(spark, rows, lake)
     dims = {name: lake.read(f"gold/dim_{name}") for name in SEQ_DIMENSIONS}
     return audits.audit_keys(dims, fact, rows)
@@ -142,8 +143,8 @@ def fees_by_broker_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SQL over the registered tables: trades, gross and allocated fees per broker and month."""
     lake = run_lake(spark, "gold-sql")
     rows = silver(spark, tables_dir)
-    lake.replace(rows, "silver/transactions")
-    build_full_gold(spark, lake.read("silver/transactions"), lake)
+    store_silver(lake, rows, "silver/transactions")
+    build_full_gold(spark, load_silver(lake, "silver/transactions", SILVER), lake)
     register_tables(spark, lake)
     return spark.sql(reports.fees_by_broker_month_sql("silver_transactions")).select(
         "brokerage", "trade_month", "trades", "gross", F.col("allocated_fees")

@@ -12,7 +12,7 @@ from tradelake.functions.names import trade_month, utc_date
 from tradelake.operators.allocation import allocate_trades
 from tradelake.operators.gold import DIMENSIONS
 from tradelake.operators.loads import GoldStore, gold_view
-from tradelake.plans.common import parsed_notes, run_lake
+from tradelake.plans.common import load_silver, parsed_notes, run_lake
 from tradelake.plans.notes import write_text_silver
 from tradelake.sources import tables
 from tradelake.sources.schemas import NOTE_SILVER, SILVER, with_field
@@ -62,7 +62,7 @@ def notes_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze note texts to silver (and rejects), then one load into empty gold tables."""
     lake = run_lake(spark, "notes-gold")
     write_text_silver(parsed_notes(spark, tables_dir), lake)
-    rows = lake.read("silver/note_transactions", NOTE_SILVER)
+    rows = load_silver(lake, "silver/note_transactions", NOTE_SILVER)
     store = GoldStore(spark, lake.root)
     store.load(rows, "notes")
     view = gold_view(store)

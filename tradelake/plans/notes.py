@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import deliveries, ingest, notes
-from tradelake.plans.common import note_texts, parsed_notes, run_lake
+from tradelake.plans.common import load_silver, note_texts, parsed_notes, run_lake, store_silver
 from tradelake.sources import tables
 from tradelake.sources.schemas import NOTE_SILVER, REJECTS
 
@@ -76,7 +76,7 @@ def write_text_silver(parsed: DataFrame, lake, allow_empty: bool = False) -> Non
     """
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lake.replace(notes.note_silver(parsed), "silver/note_transactions", allow_empty=allow_empty)
+        store_silver(lake, notes.note_silver(parsed), "silver/note_transactions", allow_empty=allow_empty)
         lake.replace(notes.rejected_notes(parsed), "silver/rejected_notes")
     finally:
         parsed.unpersist()
@@ -86,4 +86,4 @@ def text_to_silver(spark: SparkSession, tables_dir: str, allow_empty: bool = Fal
     """Parse every bronze note, allocate fees, write silver and rejects; return silver."""
     lake = run_lake(spark, "text-silver")
     write_text_silver(parsed_notes(spark, tables_dir), lake, allow_empty=allow_empty)
-    return lake.read("silver/note_transactions", NOTE_SILVER)
+    return load_silver(lake, "silver/note_transactions", NOTE_SILVER)
