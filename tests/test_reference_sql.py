@@ -58,6 +58,7 @@ CASES = {
     "parse_notes": (notes.parse_notes, notes_sql.PARSE_NOTES),
     "text_to_silver": (notes.text_to_silver, notes_sql.TEXT_TO_SILVER),
     "audit_notes": (notes.audit_notes, notes_sql.AUDIT_NOTES),
+    "combine_batches": (ingest.combine_batches, notes_sql.COMBINE_BATCHES),
 }
 
 

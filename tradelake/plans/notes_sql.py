@@ -5,6 +5,8 @@ joins and aggregates instead of the jobs' per-note arrays, so the two share
 no logic. Queries run over ``note_texts`` registered as a view.
 """
 
+from tradelake.plans.ingest_sql import INGEST_PDF_LANDING
+
 # Unicode white space plus U+001C..U+001F, the characters a strip removes.
 WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -47,18 +49,21 @@ def _fee_line(col: str) -> str:
     return f"LEFT JOIN lines {col}_line ON {col}_line.file_path = h.file_path AND {col}_line.pos = h.{col}_pos - 1"
 
 
-LINES = f"""
+def _lines(source: str) -> str:
+    return f"""
 lines AS (
     SELECT file_path, CAST(pos AS INT) AS pos, {_strip('raw')} AS line
     FROM (
         SELECT file_path, unnest(parts) AS raw, generate_subscripts(parts, 1) AS pos
         FROM (SELECT file_path,
                      string_split_regex(regexp_replace(text, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') AS parts
-              FROM note_texts WHERE text IS NOT NULL AND text <> '') s
+              FROM {source} WHERE text IS NOT NULL AND text <> '') s
     ) u
 )"""
 
-HEADERS = f"""
+
+def _headers(source: str) -> str:
+    return f"""
 counts AS (
     SELECT t.file_path, t.source_file, CAST(COUNT(l.pos) AS INT) AS line_count,
            bool_or(contains(l.line, 'RICO')) AS has_broker,
@@ -67,7 +72,7 @@ counts AS (
            MAX(CASE WHEN contains(l.line, 'Taxa de liquidação') THEN l.pos END) AS settlement_pos,
            MAX(CASE WHEN contains(l.line, 'Emolumentos') THEN l.pos END) AS emoluments_pos,
            MAX(CASE WHEN contains(l.line, 'Taxa de Transf. de Ativos') THEN l.pos END) AS transfer_pos
-    FROM note_texts t LEFT JOIN lines l USING (file_path)
+    FROM {source} t LEFT JOIN lines l USING (file_path)
     GROUP BY t.file_path, t.source_file
 ), headers AS (
     SELECT c.file_path, c.source_file, CASE WHEN c.has_broker THEN 'RICO' END AS brokerage,
@@ -76,6 +81,10 @@ counts AS (
     FROM counts c LEFT JOIN lines d ON d.file_path = c.file_path AND d.pos = c.label_pos + 1
 )"""
 
+
+LINES = _lines("note_texts")
+HEADERS = _headers("note_texts")
+
 FEES = f"""
 fees AS (
     SELECT h.file_path,
@@ -234,3 +243,26 @@ flags AS (
 SELECT * FROM flags
 WHERE multiple_dates OR thousands_quantity OR shared_quantity OR odd_asset OR zero_gross"""
 )
+
+
+# Trades of bronze texts and of landed PDFs (parsed by the same rules, over
+# one source keyed by file path), then every feed row as stored.
+COMBINE_BATCHES = (
+    "WITH "
+    + f"""landed AS ({INGEST_PDF_LANDING}),
+sources AS (
+    SELECT file_path, source_file, text, 'text' AS origin FROM note_texts
+    UNION ALL
+    SELECT pdf_path, source_file, text, 'pdf' FROM landed WHERE status = 'ok'
+),"""
+    + ",".join([_lines("sources"), _headers("sources"), FEES, CANDIDATES, TRADES])
+    + """
+SELECT s.origin, t.file_path AS file_ref, t.source_file, t.trade_seq, t.trading_date, t.brokerage, t.operation,
+       t.asset, t.quantity, t.unit_price, t.gross_value, t.settlement_fee, t.emoluments, t.brokerage_fee,
+       t.asset_transfer_fee
+FROM trades t JOIN sources s USING (file_path)
+UNION ALL
+SELECT 'feed', NULL, source_file, trade_seq, trading_date, brokerage, operation, asset, quantity, unit_price,
+       gross_value, settlement_fee, emoluments, brokerage_fee, asset_transfer_fee
+FROM note_trades"""
+)
