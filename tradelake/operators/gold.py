@@ -23,8 +23,9 @@ from tradelake.functions.names import hash_source, mask_source
 from tradelake.operators.ranking import global_rank
 from tradelake.sources.schemas import ALLOCATED, FEES
 
-# Largest dimension (in rows) that a lookup join broadcasts.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension (in rows) that a lookup join broadcasts: about 50 MB of
+# keys and names at most, which every executor receives once.
+BROADCAST_MAX_ROWS = 500_000
 
 DIMENSIONS = {
     "brokerage": "brokerage",
