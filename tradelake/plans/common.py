@@ -57,20 +57,29 @@ def run_lake(spark: SparkSession, name: str) -> Lake:
     return Lake(spark, new_run_root(spark, name))
 
 
-def store_silver(lake: Lake, rows: DataFrame, name: str, allow_empty: bool = False) -> None:
+def store_silver(
+    lake: Lake, rows: DataFrame, name: str, allow_empty: bool = False, probe: DataFrame | None = None
+) -> None:
     """Replace a silver table, stored partitioned by trade month (``yyyy-MM``).
 
     Month folders let loads and reports that touch a few months read only
     those; an empty result never replaces stored silver unless allowed.
+    ``probe`` is a frame empty exactly when ``rows`` is (see ``Lake.replace``).
     """
     lake.replace(
         rows.withColumn("trade_month", trade_month(F.col("trading_date"))),
         name,
         partition_by=["trade_month"],
         allow_empty=allow_empty,
+        probe=probe,
     )
 
 
+def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed feed's scan; silver of the feed is empty exactly when it is."""
+    return tables.note_trades(spark, tables_dir).select("source_file")
+
+
 def load_silver(lake: Lake, name: str, schema: StructType) -> DataFrame:
     """A stored silver table with its declared schema, without the month column."""
     return lake.read(name, with_field(schema, "trade_month", StringType())).drop("trade_month")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import audits, gold, reports
-from tradelake.plans.common import load_silver, run_lake, silver, store_silver
+from tradelake.plans.common import feed_rows, load_silver, run_lake, silver, store_silver
 from tradelake.sources.lake import Lake
 from tradelake.sources.schemas import SILVER
 
@@ -115,7 +115,7 @@ def silver_to_gold_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = run_lake(spark, "gold-audit")
-    store_silver(lake, silver(spark, tables_dir), "silver/transactions")
+    store_silver(lake, silver(spark, tables_dir), "silver/transactions", probe=feed_rows(spark, tables_dir))
     rows = load_silver(lake, "silver/transactions", SILVER)
     fact = build_full_gold(spark, rows, lake)
     dims = {name: lake.read(f"gold/dim_{name}") for name in SEQ_DIMENSIONS}
@@ -143,7 +143,7 @@ def fees_by_broker_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SQL over the registered tables: trades, gross and allocated fees per broker and month."""
     lake = run_lake(spark, "gold-sql")
     rows = silver(spark, tables_dir)
-    store_silver(lake, rows, "silver/transactions")
+    store_silver(lake, rows, "silver/transactions", probe=feed_rows(spark, tables_dir))
     build_full_gold(spark, load_silver(lake, "silver/transactions", SILVER), lake)
     register_tables(spark, lake)
     return spark.sql(reports.fees_by_broker_month_sql("silver_transactions")).select(

@@ -12,7 +12,7 @@ from tradelake.functions.names import trade_month, utc_date
 from tradelake.operators.allocation import allocate_trades
 from tradelake.operators.gold import DIMENSIONS
 from tradelake.operators.loads import GoldStore, gold_view
-from tradelake.plans.common import load_silver, parsed_notes, run_lake
+from tradelake.plans.common import feed_rows, load_silver, parsed_notes, run_lake
 from tradelake.plans.notes import write_text_silver
 from tradelake.sources import tables
 from tradelake.sources.schemas import NOTE_SILVER, SILVER, with_field
@@ -79,5 +79,6 @@ def silver_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "silver/transactions",
         partition_by=["trade_month"],
         allow_empty=False,
+        probe=feed_rows(spark, tables_dir),
     )
     return lake.read("silver/transactions", with_field(SILVER, "trade_month", StringType()))

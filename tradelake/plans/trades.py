@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelake.operators import assets, audits, deliveries, linking, lots, reports
 from tradelake.operators.allocation import conform_trades, distinct_trades, note_totals as totals_of
 from tradelake.operators.ranking import global_rank
-from tradelake.plans.common import load_silver, run_lake, silver, store_silver
+from tradelake.plans.common import feed_rows, load_silver, run_lake, silver, store_silver
 from tradelake.sources import tables
 from tradelake.sources.schemas import ALLOCATED, SILVER
 
@@ -16,7 +16,7 @@ from tradelake.sources.schemas import ALLOCATED, SILVER
 def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver from the typed feed, replace the stored silver table, return it."""
     lake = run_lake(spark, "silver")
-    store_silver(lake, silver(spark, tables_dir), "silver/transactions")
+    store_silver(lake, silver(spark, tables_dir), "silver/transactions", probe=feed_rows(spark, tables_dir))
     return load_silver(lake, "silver/transactions", SILVER)
 
 

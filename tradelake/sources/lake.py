@@ -87,14 +87,18 @@ class Lake:
         name: str,
         partition_by: list[str] | None = None,
         allow_empty: bool = True,
+        probe: DataFrame | None = None,
     ) -> None:
         """Replace a whole table with ``df``.
 
         ``df`` must not read the table it replaces: Spark deletes the target
         before reading the source. With ``allow_empty=False`` an empty result
-        raises instead of wiping the stored table.
+        raises instead of wiping the stored table. ``probe`` is a cheaper
+        frame that is empty exactly when ``df`` is (such as the input scan of
+        a job that keeps every input row); testing it avoids running the
+        job's shuffles once for the test and again for the write.
         """
-        if not allow_empty and df.isEmpty():
+        if not allow_empty and (probe if probe is not None else df).isEmpty():
             raise ValueError(
                 f"refusing to replace {self.path(name)} with an empty result; "
                 "pass allow_empty=True to do so"
