@@ -63,9 +63,10 @@ def audit_shared_trade_ids(silver: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct("source_file").alias("note_count"),
             F.min("source_file").alias("first_source_file"),
-            F.first("trading_date").alias("trading_date"),
-            F.first("asset").alias("asset"),
-            F.first("operation").alias("operation"),
+            # Equal on every row of an id, since they are part of it.
+            F.min("trading_date").alias("trading_date"),
+            F.min("asset").alias("asset"),
+            F.min("operation").alias("operation"),
         )
         .where(F.col("row_count") >= 2)
     )

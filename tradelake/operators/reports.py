@@ -89,8 +89,8 @@ def account_activity(silver: DataFrame) -> DataFrame:
 def note_level(silver: DataFrame) -> DataFrame:
     """One row per note: its broker, date, total fees and gross total."""
     return silver.groupBy("source_file").agg(
-        F.first("brokerage").alias("brokerage"),
-        F.first("trading_date").alias("trading_date"),
+        F.min("brokerage").alias("brokerage"),
+        F.min("trading_date").alias("trading_date"),
         F.max("total_fees").alias("total_fees"),
         F.sum("gross_value").cast(SUM_MONEY).alias("gross_total"),
     )
