@@ -31,7 +31,12 @@ def note_links(silver: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """``(node, label)`` for every node of ``edges``; label is the least node of its component."""
+    """``(node, label)`` for every node of ``edges``; label is the least node of its component.
+
+    Labels spread to neighbours and jump along their own labels, so the number
+    of rounds grows with the logarithm of the longest path. Each round is
+    stored once, which also cuts its lineage.
+    """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
@@ -40,9 +45,9 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label")
     )
+    if checkpoint:
+        labels = labels.checkpoint()
     while True:
-        if checkpoint:
-            labels = labels.checkpoint()
         # Least label among the node and its neighbours.
         spread = (
             both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nlabel")), "dst")
@@ -50,22 +55,18 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
             .agg(F.min("nlabel").alias("nlabel"))
         )
         stepped = labels.join(spread, "node").select(
-            "node", F.least("label", "nlabel").alias("label")
+            "node", F.col("label").alias("before"), F.least("label", "nlabel").alias("label")
         )
         # Pointer jumping: a node adopts its label's label.
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
+        jumps = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = stepped.join(jumps, "label", "left").select(
+            "node", "before", F.least("label", F.coalesce("next", "label")).alias("label")
         )
         if checkpoint:
-            jumped = jumped.checkpoint()
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jumped
-        if changed == 0:
+            labels = labels.checkpoint()
+        changed = not labels.where(F.col("label") != F.col("before")).isEmpty()
+        labels = labels.select("node", "label")
+        if not changed:
             return labels
 
 
