@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import languages, licence_scan, near_duplicates, packing, repeats
+from tradelake.llm import language_model, languages, licence_scan, near_duplicates, packing, repeats, secrets, sentencepieces, vectors
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +46,36 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that documents are, contain or refer to."""
     return licence_scan.find_licences(documents(spark, tables_dir))
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    rows = embeddings(spark, tables_dir)
+    return vectors.nearest(rows, rows.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of equal label with a cosine of at least 0.93."""
+    return vectors.near_vectors(embeddings(spark, tables_dir), closeness=0.93)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them."""
+    scored = language_model.score_texts(documents(spark, tables_dir), trained=share_of("doc_id", 5) != 1)
+    return scored.withColumn("held_out", share_of("doc_id", 5) == 1)
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepieces.encode_texts(documents(spark, tables_dir), model)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, told from look-alikes by a forest trained on labelled findings."""
+    forest = secrets.train_secret_forest(spark, secrets.starter_findings())
+    return secrets.find_secrets(documents(spark, tables_dir), forest)

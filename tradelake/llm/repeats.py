@@ -28,37 +28,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.batches import by_shard, in_batches, pack, unpack
-from tradelake.llm.textbytes import SpanHash, as_bytes, segment_ids, sorted_unique
+from tradelake.llm.batches import by_shard, in_batches, pack, pieces, sorted_texts, unpack
+from tradelake.llm.textbytes import SpanHash, segment_ids, sorted_unique
 
 DIGITS = "batch int, shard int, keys binary, stretches binary, owners binary, doc_ids binary"
 ANSWERS = "batch int, shard int, answers binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 SHARD_KEYS = 1_500_000
-PIECE_BYTES = 400_000
 
 UNIQUE, REPEATED, UNDECIDED = 0, 1, 2
 
 
-def _sorted_texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document ids in ascending order with the texts' bytes and offsets."""
-    table = table.select(["doc_id", "text"]).sort_by("doc_id").combine_chunks()
-    ids = table.column("doc_id").to_numpy()
-    text = table.column("text").combine_chunks() if len(ids) else pa.array([], pa.string())
-    data, starts = as_bytes(text)
-    return ids, data, starts
-
-
-def _pieces(starts: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
-    """Ranges of documents with a few hundred kilobytes each, whose arrays stay in the processor's cache."""
-    at, count = 0, len(starts) - 1
-    while at < count:
-        upto = max(at + 1, int(np.searchsorted(starts, starts[at] + PIECE_BYTES, "right")) - 1)
-        yield at, min(upto, count)
-        at = upto
-
-
 def _stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Maximal runs of windows with one anchor: first and last window start, anchor hash, stretch hash."""
     k = min(32, max(1, length // 2 - 1))
@@ -94,7 +75,7 @@ def _stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nd
 
 def _all_stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     parts = [tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))]
-    for a, b in _pieces(starts, length):
+    for a, b in pieces(starts):
         begin, end, keys, stretches = _stretches(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], length)
         parts.append((begin + starts[a], end + starts[a], keys, stretches))
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
@@ -103,7 +84,7 @@ def _all_stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
 def _window_hashes(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the windows that start at ascending positions."""
     out = np.zeros(len(windows), dtype=np.uint64)
-    for a, b in _pieces(starts, length):
+    for a, b in pieces(starts):
         i, j = np.searchsorted(windows, (starts[a], starts[b]))
         if i < j:
             at = windows[i:j] - starts[a]
@@ -234,20 +215,20 @@ def repeated_passages(
         return windows, _Digits(hashes, np.zeros_like(hashes), np.searchsorted(starts, windows, "right") - 1, shards)
 
     def send_stretches(key, table):
-        ids, data, starts = _sorted_texts(table)
+        ids, data, starts = sorted_texts(table)
         return _digit_table(list(stretch_digits(data, starts)[2].rows(key[0].as_py(), ids)))
 
     def send_windows(key, table, answers):
         if not table.num_rows or not answers.num_rows:
             return _digit_table([])
-        ids, data, starts = _sorted_texts(table)
+        ids, data, starts = sorted_texts(table)
         begin, end, digits = stretch_digits(data, starts)
         undecided = digits.spread(_answers(answers, 1)) == UNDECIDED
         windows, digits = window_digits(data, starts, begin, end, undecided)
         return _digit_table(list(digits.rows(key[0].as_py(), ids)))
 
     def remove(key, table, answers):
-        ids, data, starts = _sorted_texts(table)
+        ids, data, starts = sorted_texts(table)
         edge = np.zeros(len(data) + 1, dtype=np.int32)
         if answers.num_rows:
             begin, end, digits = stretch_digits(data, starts)
