@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
+ONE = (1,)
 RESULT = "doc_id long, n_ids long, ids array<int>, decoded string"
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -42,7 +43,16 @@ class PieceTransducer(dict):
         self.bytes = {int(spec.id_to_piece(i)[3:5], 16): i for i in range(count) if spec.is_byte(i)}
         self._unknown = spec.unk_id()
         self._scores = {spec.id_to_piece(i): spec.get_score(i) for i in plain}
-        self._longest = max(map(len, self.ids))
+        # For the next two or three characters, the lengths that pieces may have, longest first.
+        starts: dict[str, set[int]] = {}
+        for piece in self.ids:
+            for size in (2, 3):
+                if len(piece) >= size:
+                    starts.setdefault(piece[:size], {1}).add(len(piece))
+        for start, sizes in starts.items():
+            if len(start) == 3 and start[:2] in self.ids:
+                sizes.add(2)
+        self._lengths = {start: tuple(sorted(sizes, reverse=True)) for start, sizes in starts.items()}
         self._follows: dict[tuple[str, str], bool] = {}
         text = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         text |= {i: bytes([b]) for b, i in self.bytes.items()}
@@ -72,25 +82,30 @@ class PieceTransducer(dict):
 
     def path(self, word: str) -> list[str]:
         """Pieces and unknown characters along the only path of finite weight, longest pieces tried first."""
-        size, path, ends, closed = len(word), [""], [0], set()
-        reach = [min(self._longest, size)]
-        while ends[-1] < size:
-            at, length, before = ends[-1], reach[-1], path[-1]
-            while length:
-                piece = word[at : at + length]
-                if at + length not in closed and (length == 1 or piece in self.ids) and self.follows(before, piece):
+        size, path, at, before, closed = len(word), [], 0, "", None
+        ids, known, lengths = self.ids, self._follows, self._lengths
+        tried = []
+        left = iter(lengths.get(word[:3]) or lengths.get(word[:2], ONE))
+        while at < size:
+            for length in left:
+                end = at + length
+                piece = word[at:end]
+                if end > size or (length > 1 and piece not in ids) or (closed and end in closed):
+                    continue
+                arc = known.get((before, piece))
+                if arc or (arc is None and self.follows(before, piece)):
+                    path.append(piece)
+                    tried.append(left)
+                    at, before = end, piece
+                    left = iter(lengths.get(word[at : at + 3]) or lengths.get(word[at : at + 2], ONE))
                     break
-                length -= 1
-            if length:
-                reach[-1] = length - 1
-                path.append(piece)
-                ends.append(at + length)
-                reach.append(min(self._longest, size - at - length))
             else:
                 # A prefix has one path only: if it leads nowhere, no other path need come here.
+                closed = closed or set()
                 closed.add(at)
-                path.pop(), ends.pop(), reach.pop()
-        return path[1:]
+                at -= len(path.pop())
+                before, left = path[-1] if path else "", tried.pop()
+        return path
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
