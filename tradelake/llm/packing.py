@@ -135,12 +135,25 @@ def fit_repeats(patterns: list[tuple[int, ...]], histogram: np.ndarray, rounds:
 
 
 def plan_sequences(histogram: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
-    """``(lengths, repeats)`` of sequences that hold exactly the documents of the histogram."""
+    """``(lengths, repeats)`` of sequences that hold exactly the documents of the histogram.
+
+    Where many documents are longer than half a sequence, patterns used to the
+    full leave long documents without short ones to go with them. So plans
+    that repeat the patterns less often are tried too, and the shortest is taken.
+    """
+    patterns = exact_patterns(np.flatnonzero(histogram), size)
+    repeats = fit_repeats(patterns, histogram.astype(float)) if patterns else np.zeros(0)
+    plans = [_filled(histogram, size, patterns, repeats * share) for share in (1.0, 0.75, 0.5, 0.25, 0.1)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _filled(
+    histogram: np.ndarray, size: int, patterns: list[tuple[int, ...]], repeats: np.ndarray
+) -> list[tuple[tuple[int, ...], int]]:
+    """Patterns repeated as wanted, as far as there are documents, and the rest packed best-fit."""
     left = histogram.astype(np.int64).copy()
     plan: list[tuple[tuple[int, ...], int]] = []
-    patterns = exact_patterns(np.flatnonzero(left), size)
     if patterns:
-        repeats = fit_repeats(patterns, left.astype(float))
         for i in np.argsort(-repeats, kind="stable"):
             need = Counter(patterns[i])
             times = min([int(round(repeats[i])), *(int(left[x]) // n for x, n in need.items())])

@@ -25,7 +25,7 @@ CONTEXT = 48
 FINDING = "doc_id long, start long, value string, before string, after string, features array<double>"
 
 _KEY = np.zeros(256, dtype=bool)
-_KEY[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/=_-"]] = True
+_KEY[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/_-"]] = True
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
 
@@ -66,7 +66,6 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for chunk in text_chunks(batches, "text", 400_000):
             data, starts = as_bytes(chunk.column("text"))
             inside = np.append(_KEY[data], False)
-            inside[:-1][starts[:-1][np.diff(starts) > 0]] &= True
             edge = np.flatnonzero(np.diff(np.concatenate([[False], inside]).astype(np.int8)))
             begin, end = edge[::2], edge[1::2]
             digits = np.append(0, np.cumsum(_DIGIT[data]))
@@ -112,7 +111,7 @@ def starter_findings(count: int = 3000, seed: int = 1) -> list[tuple[str, str, s
         if i % 2:
             value = pick([
                 lambda: draw("0123456789abcdef", pick([32, 40, 48, 64])), lambda: draw(mixed, int(rng.integers(16, 72))),
-                lambda: draw(mixed + "+/", pick([40, 43, 64])) + "=", lambda: draw(letters.upper() + "234567", pick([16, 20, 32])),
+                lambda: draw(mixed + "+/", pick([40, 43, 64])), lambda: draw(letters.upper() + "234567", pick([16, 20, 32])),
                 lambda: pick(["sk_live_", "ghp_", "key-", "xoxb-", "AKIA"]) + draw(mixed, int(rng.integers(16, 40))),
             ])()
             value = pick([value, value, value.upper()])
