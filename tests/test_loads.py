@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.keys import TRADE_ID_COLUMNS
 from tradelake.operators.gold import DIMENSIONS
 from tradelake.operators.loads import GoldStore
+from tradelake.plans.common import silver
 from tradelake.plans.loads import BATCH_COL, silver_with_batches
 from tradelake.sources.lake import shared_root
 
@@ -131,3 +132,23 @@ def test_an_upsert_replaces_rows_whose_id_reappears(spark):
         "2024-01",
         "2024-02",
     }
+
+
+def test_stopped_load_is_finished_before_the_next_one(spark, sf_small):
+    """A load that stopped after staging its months must not undo one that came later."""
+    rows = silver(spark, sf_small)
+    first, second = rows.where("crc32(cast(source_file as binary)) % 2 = 0"), rows.where("crc32(cast(source_file as binary)) % 2 = 1")
+
+    def stop(load_id, step):
+        if step == "fact_staged":
+            raise Stop
+
+    store, whole = _store(spark), _store(spark)
+    with pytest.raises(Stop):
+        store.load(first, "a", on_step=stop)
+    store.load(second, "b")
+    store.load(first, "a")
+    whole.load(first, "a")
+    whole.load(second, "b")
+    ids = lambda s: sorted(r.trade_id for r in s.fact().select("trade_id").collect())
+    assert ids(store) == ids(whole)

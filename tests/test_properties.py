@@ -51,3 +51,12 @@ def test_global_rank_is_gapless_and_ordered(spark, values):
     got = [(r.row_rank, r.id) for r in global_rank(df.repartition(3), order).collect()]
     want = sorted(range(len(values)), key=lambda i: (values[i][0], values[i][1].encode("utf-8"), i))
     assert sorted(got) == [(rank + 1, i) for rank, i in enumerate(want)]
+
+
+def test_global_rank_of_many_rows_with_other_columns(spark):
+    count = 1_000_000
+    df = spark.range(count).select(
+        F.xxhash64("id").alias("value"), "id", *[F.sha2(F.concat("id", F.lit(i)).cast("string"), 256).alias(f"other_{i}") for i in range(2)]
+    )
+    ranks = global_rank(df, [F.col("value"), F.col("id")]).agg(F.min("row_rank"), F.max("row_rank"), F.countDistinct("row_rank"))
+    assert tuple(ranks.first()) == (1, count, count)

@@ -8,9 +8,8 @@ Two key schemes are supported:
   incremental loads, so a fact row's keys can be computed from its own
   values without a lookup join.
 
-Dimension lookups join the fact to a dimension; the dimension is broadcast
-only when a row count of the stored dimension shows that it is small
-(``broadcast_if_small``), otherwise Spark's shuffle join is used.
+Dimension lookups join the fact to a dimension; adaptive execution broadcasts
+the dimension if its measured size allows.
 """
 
 from __future__ import annotations
@@ -23,10 +22,6 @@ from tradelake.functions.names import hash_source, mask_source
 from tradelake.operators.ranking import global_rank
 from tradelake.sources.schemas import ALLOCATED, FEES
 
-# Largest dimension (in rows) that a lookup join broadcasts: about 50 MB of
-# keys and names at most, which every executor receives once.
-BROADCAST_MAX_ROWS = 500_000
-
 DIMENSIONS = {
     "brokerage": "brokerage",
     "asset": "asset",
@@ -37,15 +32,6 @@ DIMENSIONS = {
 MEASURES = ["quantity", "unit_price", "gross_value", *FEES]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    Counting a stored dimension reads only Parquet footers, so the check is
-    cheap; a dimension above the bound is joined by shuffle instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def stage_transactions(silver: DataFrame) -> DataFrame:
     """Silver with the file name replaced by its unsalted MD5; every row kept."""
     drop = {"source_file", "trade_seq", "total_fees", "file_path", "ingested_at"}
@@ -103,12 +89,12 @@ def fact_trades_seq(
 ) -> DataFrame:
     """Sequence-keyed fact with the masked file name; one row per silver row."""
     fact = (
-        silver.join(broadcast_if_small(dim_brokerage), silver["brokerage"].eqNullSafe(dim_brokerage["brokerage"]), "left")
+        silver.join(dim_brokerage, silver["brokerage"].eqNullSafe(dim_brokerage["brokerage"]), "left")
         .drop(dim_brokerage["brokerage"])
-        .join(broadcast_if_small(dim_asset), silver["asset"].eqNullSafe(dim_asset["asset"]), "left")
+        .join(dim_asset, silver["asset"].eqNullSafe(dim_asset["asset"]), "left")
         .drop(dim_asset["asset"])
         .join(
-            broadcast_if_small(dim_operation.select("operation_key", "operation")),
+            dim_operation.select("operation_key", "operation"),
             silver["operation"].eqNullSafe(dim_operation["operation"]),
             "left",
         )
@@ -163,9 +149,9 @@ def fact_trades_hash(silver: DataFrame, extra: list[str] | None = None) -> DataF
 def gold_trades(fact: DataFrame, dim_date: DataFrame, dim_operation: DataFrame, dim_asset: DataFrame) -> DataFrame:
     """Flat trade view: the fact with date, operation and asset looked up by key."""
     view = (
-        fact.join(broadcast_if_small(dim_date), "date_key", "left")
-        .join(broadcast_if_small(dim_operation.select("operation_key", "operation")), "operation_key", "left")
-        .join(broadcast_if_small(dim_asset), "asset_key", "left")
+        fact.join(dim_date, "date_key", "left")
+        .join(dim_operation.select("operation_key", "operation"), "operation_key", "left")
+        .join(dim_asset, "asset_key", "left")
     )
     return view.select(
         "trade_id",

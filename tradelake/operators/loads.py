@@ -85,26 +85,49 @@ class GoldStore:
         silver: DataFrame,
         load_id: str,
         order_col: str | None = None,
+        retracted: DataFrame | None = None,
         on_step: StepHook = _no_hook,
     ) -> None:
         """Apply the silver rows as batches ordered by ``order_col`` (one batch if None).
 
         ``load_id`` names the load in the ledger; submitting a committed load
         again changes nothing. ``on_step(load_id, step)`` runs after each
-        step is recorded.
+        step is recorded. A load that stopped after staging is finished before
+        another one starts, because its staged months would undo later loads.
+
+        ``retracted`` holds silver rows that earlier loads stored and that
+        these rows replace, such as a note's trades before more of them arrived.
+        Their trade ids leave the fact, so rows of other notes with such an id
+        must be among ``silver`` again.
         """
+        for pending in self.pending():
+            if pending != load_id:
+                self._finish(pending, _no_hook)
         done = self.steps_done(load_id)
         if "committed" in done:
             return
-        staged_path = f"gold/_staging/{load_id}/batch"
-        months_path = f"gold/_staging/{load_id}/fact_months"
-
         if "staged" not in done:
             order = F.col(order_col) if order_col else F.lit(0)
-            staged = stage_transactions(silver).withColumn("_order", order)
-            self.lake.replace(staged, staged_path)
+            staged = stage_transactions(silver).withColumn("_order", order).withColumn("_retracted", F.lit(False))
+            if retracted is not None:
+                old = stage_transactions(retracted).withColumn("_retracted", F.lit(True))
+                staged = staged.unionByName(old, allowMissingColumns=True)
+            self.lake.replace(staged, f"gold/_staging/{load_id}/batch")
             self._mark(load_id, "staged", on_step)
-        batch = self.lake.read(staged_path)
+        self._finish(load_id, on_step)
+
+    def pending(self) -> list[str]:
+        """Loads that were staged but not committed, oldest first."""
+        steps = self.ledger().groupBy("load_id").agg(F.min("at").alias("at"), F.collect_set("step").alias("steps"))
+        open_loads = steps.where(F.array_contains("steps", "staged") & ~F.array_contains("steps", "committed"))
+        return [r.load_id for r in open_loads.orderBy("at").select("load_id").collect()]
+
+    def _finish(self, load_id: str, on_step: StepHook) -> None:
+        """Run the steps after staging that the ledger does not have yet."""
+        done = self.steps_done(load_id)
+        months_path = f"gold/_staging/{load_id}/fact_months"
+        staged = self.lake.read(f"gold/_staging/{load_id}/batch")
+        batch, retracted = staged.where("not _retracted").drop("_retracted"), staged.where("_retracted").drop("_retracted")
 
         if "dimensions" not in done:
             for name in DIMENSIONS:
@@ -112,7 +135,7 @@ class GoldStore:
             self._mark(load_id, "dimensions", on_step)
 
         if "fact_staged" not in done:
-            self.lake.replace(self._merged_months(batch), months_path, ["trade_month"])
+            self.lake.replace(self._merged_months(batch, retracted), months_path, ["trade_month"])
             self._mark(load_id, "fact_staged", on_step)
 
         merged = self.lake.read(months_path, FACT_STORED)
@@ -127,7 +150,7 @@ class GoldStore:
         new = members.join(stored, members[col].eqNullSafe(F.col("_stored")), "left_anti")
         self.lake.append(new.select(*DIM_HASH[name].fieldNames()), f"gold/dim_{name}")
 
-    def _merged_months(self, batch: DataFrame) -> DataFrame:
+    def _merged_months(self, batch: DataFrame, retracted: DataFrame) -> DataFrame:
         """New contents of every trade month that the load touches."""
         keyed = fact_trades_hash(batch, extra=["_order", "trading_date"]).withColumn(
             "trade_month", trade_month(F.col("trading_date"))
@@ -140,10 +163,11 @@ class GoldStore:
         # Months of a load are bounded by the calendar span of its batches.
         months = [
             r.trade_month
-            for r in batch.select(trade_month(F.col("trading_date")).alias("trade_month")).distinct().collect()
+            for r in batch.unionByName(retracted).select(trade_month(F.col("trading_date")).alias("trade_month")).distinct().collect()
         ]
         stored = self.lake.read_or_empty(self.FACT, FACT_STORED).where(F.col("trade_month").isin(months))
         kept = stored.join(last.select("trade_id"), "trade_id", "left_anti")
+        kept = kept.join(fact_trades_hash(retracted).select("trade_id"), "trade_id", "left_anti")
         return kept.unionByName(latest.select(*FACT_STORED.fieldNames()))
 
 

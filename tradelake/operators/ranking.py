@@ -4,8 +4,9 @@
 Instead the rows are range-partitioned on the order, sorted inside each
 partition, numbered there with ``monotonically_increasing_id`` (whose low bits
 count rows within a partition in iterator order), and shifted by the number
-of rows in all earlier partitions. The offsets table has one row per
-partition, so broadcasting it is safe at any data size.
+of rows in all earlier partitions. The numbered rows are stored first:
+the borders of a range partitioning come from a sample, so two evaluations of
+the same rows need not agree on which partition holds a row.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.sources.lake import new_run_root
+
 # monotonically_increasing_id puts the partition id above the lower 33 bits.
 _ROW_BITS = 33
 
@@ -23,7 +26,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "row_rank") -> D
     ``order`` must be a total order (end it with a unique key), otherwise the
     positions of tied rows are arbitrary but still gapless.
     """
-    local = (
+    spark = df.sparkSession
+    path = f"{new_run_root(spark, 'ranks')}/numbered"
+    numbered = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns(
@@ -34,6 +39,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "row_rank") -> D
             }
         )
     )
+    numbered.write.parquet(path)
+    local = spark.read.parquet(path)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -42,7 +49,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "row_rank") -> D
             F.lit(0),
         ).alias("_offset"),
     )
-    ranked = local.join(F.broadcast(offsets), "_part")
+    ranked = local.join(offsets, "_part")
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop(
         "_part", "_local", "_offset"
     )

@@ -27,23 +27,9 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return allocate_trades(tables.note_trades(spark, tables_dir))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one task per core.
-
-    A small table may be stored in fewer Parquet row groups than there are
-    cores, which caps the parse at that many tasks. Only then are the rows
-    spread round-robin; a large input already has far more splits than
-    cores and is parsed where it is read, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def note_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze note texts (path, name, text), spread over the cores for parsing."""
-    return spread_for_cpu(tables.note_texts(spark, tables_dir).select("file_path", "source_file", "text"))
+    """Bronze note texts (path, name, text)."""
+    return tables.note_texts(spark, tables_dir).select("file_path", "source_file", "text")
 
 
 def parsed_notes(spark: SparkSession, tables_dir: str, keep_lines: bool = False) -> DataFrame:

@@ -67,8 +67,11 @@ class Lake:
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            # Only a missing table is an absent one; any other fault must not look like an empty table.
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
