@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.textbytes import as_bytes
 
-BATCH_BYTES = 6_000_000
+BATCH_BYTES = 4_000_000
 PIECE_BYTES = 400_000
 TEXTS = "batch int, doc_ids binary, sizes binary, texts binary, bytes long"
 
 
 def in_batches(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """Batches of about six megabytes of text in compressed parts (``TEXTS``), and the corpus size in bytes."""
+    """Batches of about four megabytes of text in compressed parts (``TEXTS``), and the corpus size in bytes."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     count = max(1, math.ceil(total / BATCH_BYTES))
     batch = F.pmod(F.xxhash64(F.col(id_col).cast("long"), F.lit(17)), F.lit(count)).cast("int")

@@ -35,7 +35,7 @@ DIGITS = "batch int, shard int, keys binary, stretches binary, owners binary, do
 ANSWERS = "batch int, shard int, answers binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
-SHARD_KEYS = 1_500_000
+SHARD_KEYS = 500_000
 
 UNIQUE, REPEATED, UNDECIDED = 0, 1, 2
 
