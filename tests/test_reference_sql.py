@@ -22,6 +22,8 @@ CASES = {
     "account_activity": (trades.account_activity, trades_sql.ACCOUNT_ACTIVITY),
     "broker_fee_rates": (trades.broker_fee_rates, trades_sql.BROKER_FEE_RATES),
     "asset_first_last_trade": (trades.asset_first_last_trade, trades_sql.ASSET_FIRST_LAST_TRADE),
+    "year_end_holdings": (trades.year_end_holdings, trades_sql.YEAR_END_HOLDINGS),
+    "account_year_results": (trades.account_year_results, trades_sql.ACCOUNT_YEAR_RESULTS),
     "audit_gross": (trades.audit_gross, trades_sql.AUDIT_GROSS),
     "audit_fee_conservation": (trades.audit_fee_conservation, trades_sql.AUDIT_FEE_CONSERVATION),
     "late_notes": (trades.late_notes, trades_sql.LATE_NOTES),
@@ -44,6 +46,7 @@ CASES = {
     "load_dimension": (loads.load_dimension, gold_sql.LOAD_DIMENSION),
     "daily_quantity_mart": (gold.daily_quantity_mart, gold_sql.DAILY_QUANTITY_MART),
     "fees_by_broker_month": (gold.fees_by_broker_month, gold_sql.FEES_BY_BROKER_MONTH),
+    "star_volume_report": (gold.star_volume_report, gold_sql.VOLUME_BY_QUARTER),
     "silver_roundtrip": (loads.silver_roundtrip, gold_sql.SILVER_ROUNDTRIP),
     "silver_to_gold_full": (gold.silver_to_gold_full, gold_sql.SILVER_TO_GOLD_FULL),
     "audit_keys": (gold.audit_keys, gold_sql.AUDIT_KEYS),

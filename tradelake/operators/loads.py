@@ -4,7 +4,8 @@ A load takes silver rows and an ordering column (``order_col``, for example
 the UTC date on which each note arrived; larger means later). It applies
 them as consecutive batches in that order, in one pass:
 
-1. stage the rows with the file name hashed (kept until the load commits);
+1. stage the rows with their trade ids and keys and the file name hashed, so
+   that both are worked out once (kept until the load commits);
 2. append to each dimension only the members not stored yet;
 3. upsert the fact by ``trade_id``: stored rows whose id occurs in the load
    are deleted, and for each id the rows of its latest batch are inserted.
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -57,6 +58,7 @@ class GoldStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.lake = Lake(spark, root)
+        self._staged: set[str] = set()
 
     # -- reading ---------------------------------------------------------
 
@@ -107,12 +109,11 @@ class GoldStore:
         if "committed" in done:
             return
         if "staged" not in done:
-            order = F.col(order_col) if order_col else F.lit(0)
-            staged = stage_transactions(silver).withColumn("_order", order).withColumn("_retracted", F.lit(False))
+            staged = _staged_rows(silver, F.col(order_col) if order_col else F.lit(0), retracted=False)
             if retracted is not None:
-                old = stage_transactions(retracted).withColumn("_retracted", F.lit(True))
-                staged = staged.unionByName(old, allowMissingColumns=True)
+                staged = staged.unionByName(_staged_rows(retracted, F.lit(None), retracted=True))
             self.lake.replace(staged, f"gold/_staging/{load_id}/batch")
+            self._staged.add(load_id)
             self._mark(load_id, "staged", on_step)
         self._finish(load_id, on_step)
 
@@ -130,8 +131,7 @@ class GoldStore:
         batch, retracted = staged.where("not _retracted").drop("_retracted"), staged.where("_retracted").drop("_retracted")
 
         if "dimensions" not in done:
-            for name in DIMENSIONS:
-                self._append_new_members(batch, name)
+            self.append_members(batch)
             self._mark(load_id, "dimensions", on_step)
 
         if "fact_staged" not in done:
@@ -141,6 +141,13 @@ class GoldStore:
         merged = self.lake.read(months_path, FACT_STORED)
         self.lake.replace_partitions(merged, self.FACT, ["trade_month"])
         self._mark(load_id, "committed", on_step)
+        if load_id in self._staged:
+            self.lake.remove(f"gold/_staging/{load_id}")
+
+    def append_members(self, batch: DataFrame) -> None:
+        """Append to each dimension the members of ``batch`` that it does not hold yet."""
+        for name in DIMENSIONS:
+            self._append_new_members(batch, name)
 
     def _append_new_members(self, batch: DataFrame, name: str) -> None:
         """Append the batch's members that are not stored yet; a null matches a stored null."""
@@ -152,25 +159,26 @@ class GoldStore:
 
     def _merged_months(self, batch: DataFrame, retracted: DataFrame) -> DataFrame:
         """New contents of every trade month that the load touches."""
-        keyed = fact_trades_hash(batch, extra=["_order", "trading_date"]).withColumn(
-            "trade_month", trade_month(F.col("trading_date"))
-        )
         # Each id keeps the rows of the latest batch that holds it. The
         # partial aggregate runs before the shuffle, so a hot id is combined
         # inside each task.
-        last = keyed.groupBy("trade_id").agg(F.max("_order").alias("_last"))
-        latest = keyed.join(last, "trade_id").where(F.col("_order") == F.col("_last"))
+        last = batch.groupBy("trade_id").agg(F.max("_order").alias("_last"))
+        latest = batch.join(last, "trade_id").where(F.col("_order") == F.col("_last"))
         # Months of a load are bounded by the calendar span of its batches.
-        months = [
-            r.trade_month
-            for r in batch.unionByName(retracted).select(trade_month(F.col("trading_date")).alias("trade_month")).distinct().collect()
-        ]
+        months = [r.trade_month for r in batch.unionByName(retracted).select("trade_month").distinct().collect()]
         stored = self.lake.read_or_empty(self.FACT, FACT_STORED).where(F.col("trade_month").isin(months))
         kept = stored.join(last.select("trade_id"), "trade_id", "left_anti")
-        kept = kept.join(fact_trades_hash(retracted).select("trade_id"), "trade_id", "left_anti")
+        kept = kept.join(retracted.select("trade_id"), "trade_id", "left_anti")
         return kept.unionByName(latest.select(*FACT_STORED.fieldNames()))
 
 
+def _staged_rows(silver: DataFrame, order: Column, retracted: bool) -> DataFrame:
+    """Fact rows of a load with the natural members behind their keys and their trade month."""
+    rows = stage_transactions(silver.withColumn("_order", order.cast("string")))
+    fact = fact_trades_hash(rows, extra=["source_file_hash", *DIMENSIONS.values(), "_order"])
+    return fact.withColumn("trade_month", trade_month(F.col("trading_date"))).withColumn("_retracted", F.lit(retracted))
+
+
 def gold_view(store: GoldStore) -> DataFrame:
     """The flat trade view over the stored gold tables."""
     return gold_trades(

@@ -160,14 +160,92 @@ def latest_trades(silver: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def fees_by_broker_month_sql(silver_view: str) -> str:
-    """Spark SQL over a registered silver relation: trades, gross and allocated fees."""
-    return f"""
-        SELECT brokerage,
-               date_format(trading_date, 'yyyy-MM') AS trade_month,
-               count(*) AS trades,
-               CAST(sum(gross_value) AS DECIMAL(28,2)) AS gross,
-               sum(allocated_total_fees) AS allocated_fees
-        FROM {silver_view}
-        GROUP BY brokerage, date_format(trading_date, 'yyyy-MM')
+def year_end_holdings(silver: DataFrame) -> DataFrame:
+    """Each account's holdings at the end of every year, at the asset's last traded price.
+
+    A holding stands until the account trades the asset again, so it is listed
+    for every year up to the latest trading year of all silver. The price is the
+    quantity-weighted mean of the asset's last trading day up to that year's end.
     """
+    last_year = silver.agg(F.year(F.max("trading_date"))).first()[0]
+    years = F.explode(F.sequence("year", F.coalesce(F.col("_next") - 1, F.lit(last_year).cast("int")))).alias("year")
+    by_year = F.year("trading_date").alias("year")
+
+    net = with_account(silver).groupBy("account", "asset", by_year).agg(F.sum(_signed_quantity()).alias("net"))
+    w = Window.partitionBy("account", "asset").orderBy("year")
+    held = (
+        net.withColumn("position", F.sum("net").over(w.rowsBetween(_RUNNING, Window.currentRow)).cast("long"))
+        .withColumn("_next", F.lead("year").over(w))
+        .where("position <> 0")
+        .select("account", "asset", "position", years)
+    )
+
+    paid = F.sum(F.col("quantity") * F.col("unit_price")).cast("double")
+    daily = silver.groupBy("asset", "trading_date").agg(F.try_divide(paid, F.sum("quantity")).alias("price"))
+    prices = (
+        daily.groupBy("asset", by_year)
+        .agg(F.max("trading_date").alias("price_date"), F.max_by("price", "trading_date").alias("price"))
+        .withColumn("_next", F.lead("year").over(Window.partitionBy("asset").orderBy("year")))
+        .select("asset", "price_date", "price", years)
+    )
+    return held.join(prices, ["asset", "year"]).select(
+        "account", "asset", "year", "position", "price_date", "price", (F.col("position") * F.col("price")).alias("value")
+    )
+
+
+def account_year_results(silver: DataFrame) -> DataFrame:
+    """Result of each account and year: change in the value of its holdings plus cash received after fees."""
+    last_year = silver.agg(F.year(F.max("trading_date"))).first()[0]
+    cost = F.col("allocated_total_cost")
+    cash = with_account(silver).groupBy("account", F.year("trading_date").alias("year")).agg(
+        F.sum(F.when(F.col("operation") == "B", -cost).otherwise(cost)).alias("cash")
+    )
+    years = cash.groupBy("account").agg(F.min("year").alias("first")).select(
+        "account", F.explode(F.sequence("first", F.lit(last_year).cast("int"))).alias("year")
+    )
+    values = year_end_holdings(silver).groupBy("account", "year").agg(F.sum("value").alias("value"))
+    parts = years.unionByName(cash, allowMissingColumns=True).unionByName(values, allowMissingColumns=True)
+    yearly = parts.groupBy("account", "year").agg(
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("closing_value"),
+        F.coalesce(F.sum("cash"), F.lit(0.0)).alias("net_cash"),
+    )
+    before = F.lag("closing_value", 1, 0.0).over(Window.partitionBy("account").orderBy("year"))
+    return yearly.withColumn("opening_value", before).select(
+        "account",
+        "year",
+        "opening_value",
+        "closing_value",
+        "net_cash",
+        (F.col("closing_value") - F.col("opening_value") + F.col("net_cash")).alias("result"),
+    )
+
+
+# Spark SQL over the registered star schema.
+
+FEES_BY_BROKER_MONTH = """
+SELECT b.brokerage, date_format(d.trading_date, 'yyyy-MM') AS trade_month, count(*) AS trades,
+       CAST(sum(f.gross_value) AS DECIMAL(28,2)) AS gross, sum(f.allocated_total_fees) AS allocated_fees
+FROM fact_trades f
+LEFT JOIN dim_brokerage b ON f.brokerage_key = b.brokerage_key
+LEFT JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY ALL
+"""
+
+# Subtotals are added up from the detail rows, so trades are read and grouped once.
+VOLUME_BY_QUARTER = """
+WITH detail AS (
+    SELECT d.year, d.quarter, b.brokerage, o.operation_description, count(*) AS trades, sum(f.quantity) AS quantity,
+           sum(f.gross_value) AS gross, sum(f.allocated_total_fees) AS fees
+    FROM fact_trades f
+    LEFT JOIN dim_date d ON f.date_key = d.date_key
+    LEFT JOIN dim_brokerage b ON f.brokerage_key = b.brokerage_key
+    LEFT JOIN dim_operation o ON f.operation_key = o.operation_key
+    GROUP BY ALL
+)
+SELECT CASE WHEN grouping(brokerage) = 0 THEN 'detail' WHEN grouping(quarter) = 0 THEN 'quarter'
+            WHEN grouping(year) = 0 THEN 'year' ELSE 'total' END AS level,
+       year, quarter, brokerage, operation_description, sum(trades) AS trades, sum(quantity) AS quantity,
+       CAST(sum(gross) AS DECIMAL(28,2)) AS gross, sum(fees) AS fees
+FROM detail
+GROUP BY GROUPING SETS ((year, quarter, brokerage, operation_description), (year, quarter), (year), ())
+"""

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelake.operators import audits, gold, reports
-from tradelake.plans.common import feed_rows, load_silver, run_lake, silver, store_silver
+from tradelake.plans.common import load_silver, run_lake, silver, store_silver
 from tradelake.sources.lake import Lake
 from tradelake.sources.schemas import SILVER
+from tradelake.sources.tables import note_trades
 
 SEQ_DIMENSIONS = {
     "brokerage": gold.dim_brokerage_seq,
@@ -32,9 +32,18 @@ def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.stage_transactions(silver(spark, tables_dir))
 
 
+def stored_silver(spark: SparkSession, tables_dir: str, lake: Lake) -> DataFrame:
+    """Silver of the feed, computed and stored once for the tables built from it."""
+    store_silver(lake, silver(spark, tables_dir), "silver/transactions", allow_empty=True)
+    return load_silver(lake, "silver/transactions", SILVER)
+
+
+# Dimensions alone are built from the feed as it is: repeated rows cannot change a list of members.
+
+
 def _seq_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     lake = run_lake(spark, f"dim-{name}")
-    lake.replace(SEQ_DIMENSIONS[name](silver(spark, tables_dir)), f"gold/dim_{name}")
+    lake.replace(SEQ_DIMENSIONS[name](note_trades(spark, tables_dir)), f"gold/dim_{name}")
     return lake.read(f"gold/dim_{name}")
 
 
@@ -55,19 +64,19 @@ def dim_date_seq(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_brokerage_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.dim_hash(silver(spark, tables_dir), "brokerage")
+    return gold.dim_hash(note_trades(spark, tables_dir), "brokerage")
 
 
 def dim_asset_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.dim_hash(silver(spark, tables_dir), "asset")
+    return gold.dim_hash(note_trades(spark, tables_dir), "asset")
 
 
 def dim_operation_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.dim_hash(silver(spark, tables_dir), "operation")
+    return gold.dim_hash(note_trades(spark, tables_dir), "operation")
 
 
 def dim_date_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.dim_hash(silver(spark, tables_dir), "date")
+    return gold.dim_hash(note_trades(spark, tables_dir), "date")
 
 
 def fact_trades_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +89,7 @@ def fact_trades_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat trade view over hash-keyed tables written from silver, exposed as ``gold_trades``."""
     lake = run_lake(spark, "gold-trades")
-    rows = silver(spark, tables_dir)
+    rows = stored_silver(spark, tables_dir, lake)
     lake.replace(gold.fact_trades_hash(rows), "gold/fact_trades")
     for name in ("date", "operation", "asset", "brokerage"):
         lake.replace(gold.dim_hash(rows, name), f"gold/dim_{name}")
@@ -110,13 +119,12 @@ def build_full_gold(spark: SparkSession, rows: DataFrame, lake: Lake) -> DataFra
 
 def silver_to_gold_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = run_lake(spark, "gold-full")
-    return build_full_gold(spark, silver(spark, tables_dir), lake)
+    return build_full_gold(spark, stored_silver(spark, tables_dir, lake), lake)
 
 
 def audit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = run_lake(spark, "gold-audit")
-    store_silver(lake, silver(spark, tables_dir), "silver/transactions", probe=feed_rows(spark, tables_dir))
-    rows = load_silver(lake, "silver/transactions", SILVER)
+    rows = stored_silver(spark, tables_dir, lake)
     fact = build_full_gold(spark, rows, lake)
     dims = {name: lake.read(f"gold/dim_{name}") for name in SEQ_DIMENSIONS}
     return audits.audit_keys(dims, fact, rows)
@@ -139,13 +147,20 @@ def register_tables(spark: SparkSession, lake: Lake) -> list[str]:
     return names
 
 
-def fees_by_broker_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SQL over the registered tables: trades, gross and allocated fees per broker and month."""
+def register_star(spark: SparkSession, tables_dir: str) -> None:
+    """Build the full star schema and expose its tables to SQL under their fixed names."""
     lake = run_lake(spark, "gold-sql")
-    rows = silver(spark, tables_dir)
-    store_silver(lake, rows, "silver/transactions", probe=feed_rows(spark, tables_dir))
-    build_full_gold(spark, load_silver(lake, "silver/transactions", SILVER), lake)
+    build_full_gold(spark, stored_silver(spark, tables_dir, lake), lake)
     register_tables(spark, lake)
-    return spark.sql(reports.fees_by_broker_month_sql("silver_transactions")).select(
-        "brokerage", "trade_month", "trades", "gross", F.col("allocated_fees")
-    )
+
+
+def fees_by_broker_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SQL over the star schema: trades, gross and allocated fees per broker and month."""
+    register_star(spark, tables_dir)
+    return spark.sql(reports.FEES_BY_BROKER_MONTH)
+
+
+def star_volume_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SQL over the star schema: volume and fees by quarter, broker and operation, with subtotals."""
+    register_star(spark, tables_dir)
+    return spark.sql(reports.VOLUME_BY_QUARTER)

@@ -94,3 +94,21 @@ SELECT * FROM (VALUES
     ('fact_date_orphan', 0), ('fact_row_count', 0)
 ) AS c("check", violations)
 """
+
+VOLUME_BY_QUARTER = _over_silver(
+    """, d AS (
+    SELECT year(trading_date) AS year, quarter(trading_date) AS quarter, brokerage,
+           CASE operation WHEN 'B' THEN 'Buy' WHEN 'S' THEN 'Sell' END AS operation_description,
+           quantity, gross_value, allocated_total_fees
+    FROM silver
+), levels AS (
+    SELECT 'detail' AS level, * FROM d
+    UNION ALL SELECT 'quarter', year, quarter, NULL, NULL, quantity, gross_value, allocated_total_fees FROM d
+    UNION ALL SELECT 'year', year, NULL, NULL, NULL, quantity, gross_value, allocated_total_fees FROM d
+    UNION ALL SELECT 'total', NULL, NULL, NULL, NULL, quantity, gross_value, allocated_total_fees FROM d
+)
+SELECT level, CAST(year AS INT) AS year, CAST(quarter AS INT) AS quarter, brokerage, operation_description,
+       COUNT(*) AS trades, CAST(SUM(quantity) AS BIGINT) AS quantity, CAST(SUM(gross_value) AS DECIMAL(28,2)) AS gross,
+       SUM(allocated_total_fees) AS fees
+FROM levels GROUP BY level, year, quarter, brokerage, operation_description"""
+)

@@ -26,10 +26,23 @@ def silver_with_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn(BATCH_COL, utc_date(F.col("ingested_at"))).drop("ingested_at")
 
 
+def arrivals(rows: DataFrame) -> list[DataFrame]:
+    """``rows`` in two loads by ``batch_date``: all that came before the newest month, then that month."""
+    newest = rows.agg(F.trunc(F.max(BATCH_COL), "month")).first()[0]
+    recent = F.col(BATCH_COL) >= F.lit(newest).cast("date")
+    return [rows.where(~recent), rows.where(recent)]
+
+
 def load_batches(spark: SparkSession, tables_dir: str, name: str) -> GoldStore:
-    """Load all arrival-date batches, in date order, into empty hash-keyed gold tables."""
-    store = GoldStore(spark, run_lake(spark, name).root)
-    store.load(silver_with_batches(spark, tables_dir), "all-batches", order_col=BATCH_COL)
+    """Load all arrival-date batches, in date order, into empty hash-keyed gold tables.
+
+    The first load fills the tables; the second meets the rows that it stored.
+    """
+    lake = run_lake(spark, name)
+    lake.replace(silver_with_batches(spark, tables_dir), "silver/by_arrival")
+    store = GoldStore(spark, lake.root)
+    for load_id, rows in zip(("history", "newest-month"), arrivals(lake.read("silver/by_arrival"))):
+        store.load(rows, load_id, order_col=BATCH_COL)
     return store
 
 
@@ -42,7 +55,10 @@ def gold_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four stored dimensions after the incremental load, as ``dimension, member, member_key``."""
-    store = load_batches(spark, tables_dir, "load-dimension")
+    store = GoldStore(spark, run_lake(spark, "load-dimension").root)
+    feed = tables.note_trades(spark, tables_dir)
+    for rows in arrivals(feed.withColumn(BATCH_COL, utc_date(F.col("ingested_at")))):
+        store.append_members(rows)
     parts = [
         store.dimension(name).select(
             F.lit(name).alias("dimension"),

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import deliveries, ingest, notes
+from tradelake.operators.notes import parse_note_rows
 from tradelake.plans.common import load_silver, note_texts, parsed_notes, run_lake, store_silver
 from tradelake.sources import tables
+from tradelake.sources.files import read_note_files
 from tradelake.sources.schemas import NOTE_SILVER, REJECTS
 
 # Seed of the reproducible audit sample.
@@ -87,3 +89,10 @@ def text_to_silver(spark: SparkSession, tables_dir: str, allow_empty: bool = Fal
     lake = run_lake(spark, "text-silver")
     write_text_silver(parsed_notes(spark, tables_dir), lake, allow_empty=allow_empty)
     return load_silver(lake, "silver/note_transactions", NOTE_SILVER)
+
+
+def folder_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``text_to_silver``, for the ``.txt`` notes stored below a folder."""
+    lake = run_lake(spark, "folder-silver")
+    write_text_silver(parse_note_rows(read_note_files(spark, folder)), lake)
+    return load_silver(lake, "silver/note_transactions", NOTE_SILVER)

@@ -84,6 +84,14 @@ def asset_first_last_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.asset_first_last_trade(silver(spark, tables_dir))
 
 
+def year_end_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.year_end_holdings(silver(spark, tables_dir))
+
+
+def account_year_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.account_year_results(silver(spark, tables_dir))
+
+
 def approx_distinct_assets_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_distinct_assets_daily(silver(spark, tables_dir))
 

@@ -212,3 +212,42 @@ MASK_SOURCES = (
 )
 
 HASH_SOURCES = "SELECT source_file, md5(source_file) AS source_file_hash FROM " + _SOURCE_NAMES
+
+# Every year end is looked up among the trades themselves, without running totals.
+_HOLDINGS = f""", years AS (
+    SELECT CAST(unnest(range(min(year(trading_date)), max(year(trading_date)) + 1)) AS INT) AS year FROM silver
+), held AS (
+    SELECT {ACCOUNT} AS account, asset, years.year,
+           CAST(SUM(CASE WHEN operation = 'B' THEN quantity ELSE -quantity END) AS BIGINT) AS position
+    FROM silver JOIN years ON year(trading_date) <= years.year GROUP BY ALL
+), last_day AS (
+    SELECT asset, years.year, MAX(trading_date) AS price_date
+    FROM silver JOIN years ON year(trading_date) <= years.year GROUP BY ALL
+), priced AS (
+    SELECT asset, trading_date AS price_date,
+           CAST(SUM(quantity * unit_price) AS DOUBLE) / NULLIF(SUM(quantity), 0) AS price
+    FROM silver GROUP BY ALL
+), holdings AS (
+    SELECT account, asset, year, position, price_date, price, position * price AS value
+    FROM held JOIN last_day USING (asset, year) JOIN priced USING (asset, price_date) WHERE position <> 0
+)"""
+
+YEAR_END_HOLDINGS = _over_silver(f"{_HOLDINGS}\nSELECT * FROM holdings")
+
+ACCOUNT_YEAR_RESULTS = _over_silver(
+    f"""{_HOLDINGS}, firsts AS (
+    SELECT {ACCOUNT} AS account, min(year(trading_date)) AS first FROM silver GROUP BY ALL
+), sums AS (
+    SELECT account, year,
+           COALESCE((SELECT SUM(value) FROM holdings h
+                     WHERE h.account IS NOT DISTINCT FROM f.account AND h.year = y.year), 0) AS closing_value,
+           COALESCE((SELECT SUM(value) FROM holdings h
+                     WHERE h.account IS NOT DISTINCT FROM f.account AND h.year = y.year - 1), 0) AS opening_value,
+           COALESCE((SELECT SUM(CASE WHEN operation = 'B' THEN -allocated_total_cost ELSE allocated_total_cost END)
+                     FROM silver WHERE {ACCOUNT} IS NOT DISTINCT FROM f.account
+                         AND year(trading_date) = y.year), 0) AS net_cash
+    FROM firsts f JOIN years y ON y.year >= f.first
+)
+SELECT account, year, opening_value, closing_value, net_cash, closing_value - opening_value + net_cash AS result
+FROM sums"""
+)

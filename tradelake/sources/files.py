@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,18 @@ PAGES_SCHEMA = "pdf_path string, page_no int, page_text string, error string"
 
 
 def read_note_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze note files (``*.txt``) of one folder, one row per file, as ``file_path, source_file, text``.
+    """Bronze note files (``*.txt``) below a folder, one row per file, as ``file_path, source_file, text``.
 
-    Each file is read whole. Spark skips empty files and names starting
+    ``file_path`` is the path below the folder, with a leading slash. Each file is read whole. Spark skips empty files and names starting
     with ``_`` or ``.``, and replaces invalid UTF-8 with U+FFFD.
     """
-    df = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    path = F.col("_metadata.file_path")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return df.select(path.alias("file_path"), name.alias("source_file"), F.col("value").alias("text"))
+    df = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt", recursiveFileLookup=True)
+    root = urlparse(folder).path.rstrip("/")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring(path, F.locate(f"{root}/", path) + len(root), F.length(path))
+    return df.select(
+        below.alias("file_path"), F.substring_index(path, "/", -1).alias("source_file"), F.col("value").alias("text")
+    )
 
 
 def read_pdf_files(spark: SparkSession, folder: str) -> DataFrame:

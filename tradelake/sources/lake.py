@@ -80,9 +80,18 @@ class Lake:
         return reader.parquet(self.path(name))
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        if self.exists(name):
+        try:
             return self.read(name, schema)
-        return self.spark.createDataFrame([], schema)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def remove(self, name: str) -> None:
+        """Delete a folder of this lake; callers pass only what they wrote in the same run."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def replace(
         self,
