@@ -174,7 +174,7 @@ class GoldStore:
 
 def _staged_rows(silver: DataFrame, order: Column, retracted: bool) -> DataFrame:
     """Fact rows of a load with the natural members behind their keys and their trade month."""
-    rows = stage_transactions(silver.withColumn("_order", order.cast("string")))
+    rows = stage_transactions(silver.withColumn("_order", order))
     fact = fact_trades_hash(rows, extra=["source_file_hash", *DIMENSIONS.values(), "_order"])
     return fact.withColumn("trade_month", trade_month(F.col("trading_date"))).withColumn("_retracted", F.lit(retracted))
 
