@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.near_duplicates import whole_groups
 from tradelake.operators.linking import connected_components
-from tradelake.sources.lake import ensure_checkpoint_dir
+from tradelake.sources.lake import ensure_checkpoint_dir, new_run_root
 
 SEARCH_BLOCK = 8_192
 SEGMENTS = (1, 4, 16)
 
-TREES = 6
-LEAF = 1_500
-SPILL = 0.1
-LINK_BLOCK = 1_000
-PROBES = [x / 20 for x in range(2, 19)]
+TREES = 3
+LEAF = 1_000
+SPILL = 0.2
+SAMPLE = 50_000
+PROBES = [x / 20 for x in range(6, 15)]
 
 
 def usable(vector: Column) -> Column:
@@ -157,67 +157,112 @@ def nearest(
 # Near duplicates
 
 
-def _direction(node: int, size: int) -> np.ndarray:
-    vector = np.random.default_rng(node & (2**63 - 1)).standard_normal(size)
-    return vector / np.linalg.norm(vector)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    # Scaling by the largest component first keeps squares within range.
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each vector's position along its node's random direction."""
-    directions: dict[tuple[int, int], np.ndarray] = {}
-    for batch in batches:
-        nodes, vectors = batch.column("node").to_numpy(), batch.column("vector")
-        sizes = vectors.value_lengths().to_numpy()
-        at = np.zeros(len(nodes))
-        for node, size in set(zip(nodes.tolist(), sizes.tolist(), strict=True)):
-            if (node, size) not in directions:
-                if len(directions) > 4096:
-                    directions.clear()
-                directions[node, size] = _direction(node, size)
-            own = (nodes == node) & (sizes == size)
-            at[own] = _matrix(vectors.filter(pa.array(own))) @ directions[node, size]
-        yield batch.append_column("position", pa.array(at))
+def _projected(levels: int) -> Callable:
+    """Add each vector's positions along the random directions of all trees and levels."""
 
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = TREES * levels
+        for batch in batches:
+            vectors = batch.column("vector")
+            sizes = vectors.value_lengths().to_numpy()
+            at = np.zeros((len(sizes), width), np.float32)
+            for size in np.unique(sizes).tolist():
+                own = sizes == size
+                directions = np.random.default_rng(size).standard_normal((size, width))
+                at[own] = _unit(_matrix(vectors.filter(pa.array(own)))) @ directions
+            offsets = pa.array(np.arange(len(sizes) + 1) * width, pa.int32())
+            yield batch.append_column("positions", pa.ListArray.from_arrays(offsets, pa.array(at.ravel())))
+
+    return project
 
-def random_forest_leaves(vectors: DataFrame, closeness: float) -> DataFrame:
-    """Leaves ``(node, vec_id, vector, rows)`` of a forest of recursive random splits over unit vectors.
 
-    A node of over ``LEAF`` vectors is cut where its vectors lie thinnest along
-    a random direction, and those next to the cut go to both sides. A
-    node whose vectors are about as close as links are is not cut further: its
-    pairs are nearly all links, so it is compared whole, in blocks.
+def _fit_tree(levels: int, closeness: float) -> Callable:
+    """Split the sample of one group recursively, each node where its vectors lie thinnest near the middle.
+
+    Nodes are numbered from 1 on; the sides of node n are 2n and 2n + 1.
     """
-    rows = vectors.select(
-        F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"), "group", "vec_id", "vector"
-    ).select(F.xxhash64("tree", "group").alias("node"), "vec_id", "vector")
-    leaves = None
-    while True:
-        placed = rows.mapInArrow(_project, "node long, vec_id long, vector array<double>, position double").checkpoint()
-        nodes = placed.groupBy("node").agg(
-            F.count(F.lit(1)).alias("rows"), F.stddev_pop("position").alias("spread"),
-            F.percentile_approx("position", PROBES, 1000).alias("probes"), F.max(F.size("vector")).alias("size"),
-        )
-        gaps = F.transform(F.sequence(F.lit(1), F.lit(len(PROBES) - 1)), lambda i: F.struct(
-            (F.col("probes")[i] - F.col("probes")[i - 1]).alias("width"),
-            ((F.col("probes")[i] + F.col("probes")[i - 1]) / 2).alias("cut"),
-        ))
-        dense = F.col("spread") * F.col("spread") * F.col("size") <= 1 - closeness
-        nodes = nodes.select(
-            "node", "rows", (F.col("spread") * SPILL).alias("margin"), F.array_max(gaps)["cut"].alias("cut"),
-            ((F.col("rows") <= LEAF) | dense).alias("leaf"),
-        )
-        placed = placed.join(nodes, "node")
-        done = placed.where("leaf").select("node", "vec_id", "vector", "rows")
-        leaves = done if leaves is None else leaves.unionByName(done)
-        if nodes.where("not leaf").isEmpty():
-            return leaves
-        sides = F.array_compact(F.array(
-            F.when(F.col("position") <= F.col("cut") + F.col("margin"), F.lit(0)),
-            F.when(F.col("position") > F.col("cut") - F.col("margin"), F.lit(1)),
-        ))
-        rows = placed.where("not leaf").select("node", "vec_id", "vector", F.explode(sides).alias("side")).select(
-            F.xxhash64("node", "side").alias("node"), "vec_id", "vector"
+
+    def fit(table: pa.Table) -> pa.Table:
+        root, tree, rows = (table.column(c)[0].as_py() for c in ("root", "tree", "rows"))
+        positions = _matrix(table.column("positions"))[:, tree * levels : (tree + 1) * levels]
+        share, found, todo = rows / len(positions), [], [(1, 0, np.arange(len(positions)))]
+        while todo:
+            node, level, own = todo.pop()
+            if len(own) * share <= LEAF:
+                continue
+            at = np.sort(positions[own, level]) if level < levels else np.zeros(1)
+            spread = at.std()
+            if len(own) < 8 or spread**2 <= 1 - closeness:
+                found.append((root, node, None, None, math.ceil(len(own) * share / LEAF)))
+                continue
+            probes = np.quantile(at, PROBES)
+            widest = int(np.argmax(np.diff(probes)))
+            cut, margin = float(probes[widest : widest + 2].mean()), float(spread * SPILL / levels)
+            found.append((root, node, cut, margin, 1))
+            at = positions[own, level]
+            todo += [(2 * node, level + 1, own[at <= cut + margin]), (2 * node + 1, level + 1, own[at > cut - margin])]
+        columns = list(zip(*found, strict=True)) or [[]] * 5
+        kinds = {"root": pa.int64(), "node": pa.int64(), "cut": pa.float64(), "margin": pa.float64(), "blocks": pa.int32()}
+        return pa.table({n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns, strict=True)})
+
+    return fit
+
+
+def random_forest_leaves(vectors: DataFrame, closeness: float) -> DataFrame:
+    """Leaves ``(root, node, blocks, vec_id, vector)`` of a forest of recursive random splits.
+
+    ``vectors`` has ``group, vec_id, vector``; each group has ``TREES`` trees of its own. A tree is fitted on
+    at most about ``SAMPLE`` vectors of its group, and every vector then goes down every tree. Those
+    next to a cut go to both sides; the deeper the trees, the narrower these margins, so
+    that the number of copies does not grow with the data. Leaves hold about ``LEAF``
+    vectors. A node whose vectors are about as close as links are is not cut
+    further, nor is one with too few sampled vectors: these are compared whole, in ``blocks``.
+    """
+    spark = vectors.sparkSession
+    path = new_run_root(spark, "vector-forest")
+    vectors.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    largest = groups.agg(F.max("rows")).first()[0] or 1
+    levels = max(0, math.ceil(math.log2(largest / LEAF))) + 2
+    kind = vectors.schema["vector"].dataType.simpleString()
+    placed = f"group long, vec_id long, vector {kind}, positions array<float>"
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1 << 30)) / (1 << 30) * F.col("rows") < SAMPLE
+    sample = vectors.join(groups.where(F.col("rows") > LEAF), "group").where(drawn).select("group", "vec_id", "vector")
+    (
+        sample.mapInArrow(_projected(levels), placed).join(groups, "group").select("group", "rows", "positions", trees)
+        .select(F.xxhash64("group", "tree").alias("root"), "tree", "rows", "positions")
+        .groupBy("root").applyInArrow(
+            _fit_tree(levels, closeness), "root long, node long, cut double, margin double, blocks int"
+        ).write.parquet(f"{path}/nodes")
+    )
+    nodes = spark.read.parquet(f"{path}/nodes")
+
+    rows = vectors.select("group", "vec_id", "vector").mapInArrow(_projected(levels), placed).select(
+        "group", "vec_id", "vector", "positions", trees
+    ).select(
+        F.xxhash64("group", "tree").alias("root"), F.lit(1).cast("long").alias("node"), "vec_id", "vector",
+        F.slice("positions", F.col("tree") * levels + 1, F.lit(levels)).alias("positions"),
+    )
+    for level in range(levels):
+        at = F.col("positions")[level]
+        sides = F.when(F.col("cut").isNull(), F.array("node")).otherwise(F.array_compact(F.array(
+            F.when(at <= F.col("cut") + F.col("margin"), F.col("node") * 2),
+            F.when(at > F.col("cut") - F.col("margin"), F.col("node") * 2 + 1),
+        )))
+        rows = rows.join(nodes.select("root", "node", "cut", "margin"), ["root", "node"], "left").select(
+            "root", F.explode(sides).alias("node"), "vec_id", "vector", "positions"
         )
+    return rows.join(nodes.where("cut is null").select("root", "node", "blocks"), ["root", "node"], "left").select(
+        "root", "node", F.coalesce("blocks", F.lit(1)).alias("blocks"), "vec_id", "vector"
+    )
 
 
 def _close_pairs(closeness: float) -> Callable:
@@ -226,7 +271,7 @@ def _close_pairs(closeness: float) -> Callable:
             keys, ids = table.column("block").to_numpy(), table.column("vec_id").to_numpy()
             edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             for a, b in zip(edges, np.append(edges[1:], len(keys)), strict=True):
-                vectors = _matrix(table.column("vector").slice(a, b - a))
+                vectors = _unit(_matrix(table.column("vector").slice(a, b - a)))
                 left, right = np.nonzero(np.triu(vectors @ vectors.T >= closeness, 1))
                 pair = np.sort(np.stack([ids[a + left], ids[a + right]]), axis=0)
                 yield pa.record_batch({"src": pa.array(pair[0]), "dst": pa.array(pair[1])})
@@ -248,32 +293,35 @@ def near_vectors(
     Candidates come from a forest of random splits, so a link may be missed if
     every tree parts its two vectors; no pair below ``closeness`` is linked.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select(
-        F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"),
-        F.transform(vector_col, lambda x: x.cast("double")).alias("vector"),
-    )
-    longest = F.array_max(F.transform("vector", F.abs))
-    able = F.when(F.col("label").isNotNull() & usable(F.col("vector")), longest > 0).otherwise(False)
-    # Scaling by the largest component first keeps squares within range.
-    scaled = F.transform("vector", lambda x: x / longest)
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
-    equal = rows.where(able).groupBy("label", "vector").agg(
+    spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = new_run_root(spark, "near-vectors")
+    vector = F.col(vector_col)
+    longest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
+    able = F.when(F.col(label_col).isNotNull() & usable(vector), longest > 0).otherwise(False)
+    # Two 64-bit digests stand for a vector wherever only equality matters.
+    vectors.select(
+        F.col(id_col).cast("long").alias("vec_id"), able.alias("able"), F.xxhash64(label_col, F.size(vector)).alias("group"),
+        F.xxhash64(vector).alias("digest_a"), F.xxhash64(F.lit(1), vector).alias("digest_b"),
+    ).write.parquet(f"{path}/keys")
+    keys = spark.read.parquet(f"{path}/keys")
+    same = ["group", "digest_a", "digest_b"]
+    keys.where("able").groupBy(*same).agg(
         F.min("vec_id").alias("leader"), F.count(F.lit(1)).alias("copies")
-    ).checkpoint()
-    unit = equal.select("label", "leader", scaled.alias("scaled")).select(
-        F.col("leader").alias("vec_id"), F.xxhash64("label", F.size("scaled")).alias("group"),
-        F.transform("scaled", lambda x: x / norm).alias("vector"),
+    ).write.parquet(f"{path}/equal")
+    equal = spark.read.parquet(f"{path}/equal")
+    leaders = vectors.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector")).join(
+        equal.select(F.col("leader").alias("vec_id"), "group"), "vec_id"
     )
-    leaves = random_forest_leaves(unit, closeness)
-    blocks = F.ceil(F.col("rows") / F.when(F.col("rows") > LEAF, LINK_BLOCK).otherwise(LEAF)).cast("int")
+    blocks = F.col("blocks")
     own = F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), blocks - 1), lambda x: F.least(x, own).cast("long") * blocks + F.greatest(x, own)
     )
     links = (
-        leaves.select("node", "vec_id", "vector", F.explode(pairs).alias("pair"))
-        .select(F.xxhash64("node", "pair").alias("block"), "vec_id", "vector")
+        random_forest_leaves(leaders, closeness)
+        .select("root", "node", "vec_id", "vector", F.explode(pairs).alias("pair"))
+        .select(F.xxhash64("root", "node", "pair").alias("block"), "vec_id", "vector")
         .repartition("block").sortWithinPartitions("block")
         .mapInArrow(_close_pairs(closeness), "src long, dst long").distinct().checkpoint()
     )
@@ -282,11 +330,11 @@ def near_vectors(
         both.join(equal.select(F.col("leader").alias("dst"), "copies"), "dst")
         .groupBy(F.col("src").alias("leader")).agg(F.sum("copies").alias("others"))
     )
-    groups = connected_components(links).select(F.col("node").alias("leader"), "label")
-    facts = equal.join(others, "leader", "left").join(groups.withColumnRenamed("label", "group"), "leader", "left").select(
-        "label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("group", "leader").alias("component_id"),
+    components = connected_components(links).select(F.col("node").alias("leader"), "label")
+    facts = equal.join(others, "leader", "left").join(components, "leader", "left").select(
+        *same, (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+        F.coalesce("label", "leader").alias("component_id"),
     )
-    linked = rows.where(able).join(facts, ["label", "vector"]).select("vec_id", "n_links", "component_id")
-    alone = rows.where(~able).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    linked = keys.where("able").join(facts, same).select("vec_id", "n_links", "component_id")
+    alone = keys.where("not able").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
