@@ -35,7 +35,7 @@ def test_nearest(spark, rows, monkeypatch):
 
 
 def test_near_vectors(spark, rows, monkeypatch):
-    monkeypatch.setattr(vectors, "LEAF", 60)
+    monkeypatch.setattr(vectors, "LEAF", 20)  # less than a cluster, so that some leaves are compared in blocks
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     unit = {i: (np.array(v, float) / np.linalg.norm(v), label) for i, v, label in rows if usable(v) and any(v) and label is not None}
     links = {i: {j for j, (b, m) in unit.items() if i != j and label == m and len(a) == len(b) and a @ b >= 0.93} for i, (a, label) in unit.items()}

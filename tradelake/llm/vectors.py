@@ -215,7 +215,7 @@ def _fit_tree(levels: int, closeness: float) -> Callable:
 
 
 def random_forest_leaves(vectors: DataFrame, closeness: float) -> DataFrame:
-    """Leaves ``(root, node, blocks, vec_id, vector)`` of a forest of recursive random splits.
+    """Leaves ``(root, node, blocks, vec_id)`` of a forest of recursive random splits.
 
     ``vectors`` has ``group, vec_id, vector``; each group has ``TREES`` trees of its own. A tree is fitted on
     at most about ``SAMPLE`` vectors of its group, and every vector then goes down every tree. Those
@@ -246,9 +246,9 @@ def random_forest_leaves(vectors: DataFrame, closeness: float) -> DataFrame:
     nodes = spark.read.parquet(f"{path}/nodes")
 
     rows = vectors.select("group", "vec_id", "vector").mapInArrow(_projected(levels), placed).select(
-        "group", "vec_id", "vector", "positions", trees
+        "group", "vec_id", "positions", trees
     ).select(
-        F.xxhash64("group", "tree").alias("root"), F.lit(1).cast("long").alias("node"), "vec_id", "vector",
+        F.xxhash64("group", "tree").alias("root"), F.lit(1).cast("long").alias("node"), "vec_id",
         F.slice("positions", F.col("tree") * levels + 1, F.lit(levels)).alias("positions"),
     )
     for level in range(levels):
@@ -258,23 +258,61 @@ def random_forest_leaves(vectors: DataFrame, closeness: float) -> DataFrame:
             F.when(at > F.col("cut") - F.col("margin"), F.col("node") * 2 + 1),
         )))
         rows = rows.join(nodes.select("root", "node", "cut", "margin"), ["root", "node"], "left").select(
-            "root", F.explode(sides).alias("node"), "vec_id", "vector", "positions"
+            "root", F.explode(sides).alias("node"), "vec_id", "positions"
         )
     return rows.join(nodes.where("cut is null").select("root", "node", "blocks"), ["root", "node"], "left").select(
-        "root", "node", F.coalesce("blocks", F.lit(1)).alias("blocks"), "vec_id", "vector"
+        "root", "node", F.coalesce("blocks", F.lit(1)).alias("blocks"), "vec_id"
     )
 
 
-def _close_pairs(closeness: float) -> Callable:
+def _spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the same groups as the whole symmetric matrix does; fewer than it has rows."""
+    left, queue, found = np.ones(len(linked), dtype=bool), [], []
+    for start in range(len(linked)):
+        if left[start]:
+            left[start], queue = False, [start]
+        while queue:
+            row = queue.pop()
+            reached = np.flatnonzero(linked[row] & left)
+            left[reached] = False
+            found += [(row, x) for x in reached.tolist()]
+            queue += reached.tolist()
+    return found
+
+
+def _close_vectors(closeness: float) -> Callable:
+    """Compare the vectors of each block: rows ``src, dst`` join groups, rows without ``dst`` count links of ``src``.
+
+    Two vectors may meet in several leaves. Their link counts in the least of them only.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
             keys, ids = table.column("block").to_numpy(), table.column("vec_id").to_numpy()
             edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             for a, b in zip(edges, np.append(edges[1:], len(keys)), strict=True):
-                vectors = _unit(_matrix(table.column("vector").slice(a, b - a)))
-                left, right = np.nonzero(np.triu(vectors @ vectors.T >= closeness, 1))
-                pair = np.sort(np.stack([ids[a + left], ids[a + right]]), axis=0)
-                yield pa.record_batch({"src": pa.array(pair[0]), "dst": pa.array(pair[1])})
+                rows = table.slice(a, b - a).combine_chunks()
+                own, vectors = ids[a:b], _unit(_matrix(rows.column("vector")))
+                linked = vectors @ vectors.T >= closeness
+                np.fill_diagonal(linked, False)
+                pairs = np.array(_spanning_links(linked), dtype=np.int64).reshape(-1, 2)
+                if not len(pairs):
+                    continue
+                if rows.column("mixed")[0].as_py():
+                    part = rows.column("part").to_numpy()
+                    linked &= part[:, None] != part
+                earlier = rows.column("earlier").combine_chunks()
+                leaves, at = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
+                member = np.zeros((len(own), len(leaves)), np.float32)
+                member[np.repeat(np.arange(len(own)), earlier.value_lengths().to_numpy()), at] = 1
+                linked &= member @ member.T == 0
+                others = (linked @ rows.column("copies").to_numpy().astype(np.float64)).astype(np.int64)
+                some = np.flatnonzero(others)
+                yield pa.record_batch({
+                    "src": pa.array(np.append(own[pairs[:, 0]], own[some])),
+                    "dst": pa.array([*own[pairs[:, 1]].tolist(), *[None] * len(some)], pa.int64()),
+                    "others": pa.array(np.append(np.zeros(len(pairs), np.int64), others[some])),
+                })
 
     return compare
 
@@ -311,25 +349,30 @@ def near_vectors(
     ).write.parquet(f"{path}/equal")
     equal = spark.read.parquet(f"{path}/equal")
     leaders = vectors.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector")).join(
-        equal.select(F.col("leader").alias("vec_id"), "group"), "vec_id"
+        equal.select(F.col("leader").alias("vec_id"), "group", "copies"), "vec_id"
     )
-    blocks = F.col("blocks")
-    own = F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), blocks - 1), lambda x: F.least(x, own).cast("long") * blocks + F.greatest(x, own)
+    # Each vector's own leaves, a few for each tree, go with it into every one of them.
+    leaves = random_forest_leaves(leaders, closeness).groupBy("vec_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.xxhash64("root", "node").alias("leaf"), "blocks"))).alias("leaves")
     )
-    links = (
-        random_forest_leaves(leaders, closeness)
-        .select("root", "node", "vec_id", "vector", F.explode(pairs).alias("pair"))
-        .select(F.xxhash64("root", "node", "pair").alias("block"), "vec_id", "vector")
+    blocks = F.col("at.blocks")
+    part = F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda x: F.struct(F.least(x, part).alias("a"), F.greatest(x, part).alias("b")))
+    found = (
+        leaders.join(leaves, "vec_id").select("vec_id", "vector", "copies", "leaves", F.explode("leaves").alias("at"))
+        .select(
+            "vec_id", "vector", "copies", part.alias("part"), "at", F.explode(pairs).alias("pair"),
+            F.filter("leaves.leaf", lambda x: x < F.col("at.leaf")).alias("earlier"),
+        )
+        .select(
+            F.xxhash64("at.leaf", "pair").alias("block"), "vec_id", "vector", "copies", "part", "earlier",
+            (F.col("pair.a") != F.col("pair.b")).alias("mixed"),
+        )
         .repartition("block").sortWithinPartitions("block")
-        .mapInArrow(_close_pairs(closeness), "src long, dst long").distinct().checkpoint()
-    )
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    others = (
-        both.join(equal.select(F.col("leader").alias("dst"), "copies"), "dst")
-        .groupBy(F.col("src").alias("leader")).agg(F.sum("copies").alias("others"))
+        .mapInArrow(_close_vectors(closeness), "src long, dst long, others long").checkpoint()
     )
+    links = found.where("dst is not null").select("src", "dst").distinct()
+    others = found.where("dst is null").groupBy(F.col("src").alias("leader")).agg(F.sum("others").alias("others"))
     components = connected_components(links).select(F.col("node").alias("leader"), "label")
     facts = equal.join(others, "leader", "left").join(components, "leader", "left").select(
         *same, (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
