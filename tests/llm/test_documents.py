@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tradelake.llm import batches, language_model, languages, licence_scan, near_duplicates, packing, repeats, secrets, sentencepieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -143,6 +144,12 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in languages.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 + 3", None), (4, "été", None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {1, 4}
+
+
 def test_licences(spark, docs):
     texts = ["Copyright (c) 2020 Ann\n\n" + licence_scan.known_texts()[0][1], "Some text.\nReleased under the MIT LICENCE!", None, "", "a licence"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
