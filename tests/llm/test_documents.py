@@ -144,6 +144,15 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in languages.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_text_may_mix_many_languages(spark):
+    # Made-up languages, each with letters of its own.
+    texts = {f"l{i}": " ".join(a + b + a for a in part for b in part) for i, part in enumerate(["abc", "def", "ghi", "jkl", "mno", "pqr", "stu"])}
+    model = languages.fit_languages(spark.createDataFrame([(t, lang) for lang, t in texts.items()], "text string, lang string"))
+    mixed = [(n, " ".join(list(texts.values())[:n] * 5)) for n in (1, 4, 6)]
+    got = languages.identify_languages(spark.createDataFrame(mixed, "doc_id long, text string"), model).collect()
+    assert {r.doc_id: set(r.languages) for r in got} == {n: set(list(texts)[:n]) for n in (1, 4, 6)}
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "some words", None), (2, None, None), (3, "12 + 3", None), (4, "été", None)]
     unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")

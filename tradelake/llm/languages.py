@@ -115,10 +115,13 @@ def mixtures(column: pa.Array, model: LanguageModel, rounds: int = ROUNDS) -> tu
     if len(heads) and count > 1:
         # Penalised likelihood of the one, two, three, ... most frequent languages.
         best = np.full(texts, np.inf)
-        for k in range(1, min(count, 4) + 1):
-            chosen = np.where(np.argsort(order, axis=0) < k, np.maximum(shares, 1e-12), 0.0)
-            chosen /= chosen.sum(axis=0)
-            fit = _sums(np.log(np.maximum((chosen[:, doc] * likely).sum(axis=0), 1e-300)), words)
+        every, word = np.arange(texts), np.arange(len(doc))
+        whole, joint = np.zeros(texts), np.zeros(len(doc))
+        for k, own in enumerate(order, 1):
+            share = np.maximum(shares[own, every], 1e-12)
+            whole += share
+            joint += share[doc] * likely[own[doc], word]
+            fit = _sums(np.log(np.maximum(joint / whole[doc], 1e-300)), words)
             cost = -2 * fit + 2 * (k - 1) * np.log(size + 1)
             kept[cost < best] = k
             best = np.minimum(best, cost)
