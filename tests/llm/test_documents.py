@@ -179,3 +179,13 @@ def test_secrets(spark, docs, empty):
     assert clean[0].text == 'set token = "[secret]" here' and clean[4].text == "API_KEY=[secret]"
     assert all(clean[i].text == texts[i] for i in (1, 2, 3, 5)) and clean[0].value == "kept"
     assert secrets.find_secrets(docs, forest).count() == secrets.find_secrets(empty, forest).count() == 0
+
+
+def test_keys_of_any_length_in_touching_texts(spark):
+    forest = secrets.train_secret_forest(spark, secrets.starter_findings())
+    draw = lambda i, size: "".join(np.random.default_rng(i).choice(list("ABCDEFGHIJabcdefghij0123456789"), size))
+    # All of these keys are made up: texts that are one key each, and one key of 9000 characters.
+    rows = [(i, draw(i, 40)) for i in range(200)] + [(200, f'token = "{draw(200, 9000)}"')]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, len(r.value)) for r in secrets.find_candidates(docs).collect()} == {(i, 40) for i in range(200)} | {(200, 9000)}
+    assert secrets.redact_secrets(docs, forest).where("doc_id = 200").first().text == 'token = "[secret]"'

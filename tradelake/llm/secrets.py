@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.textbytes import as_bytes, text_chunks
 
-SHORTEST, LONGEST = 10, 4096
+SHORTEST = 10
 CONTEXT = 48
 FINDING = "doc_id long, start long, value string, before string, after string, features array<double>"
 
@@ -28,6 +28,10 @@ _KEY = np.zeros(256, dtype=bool)
 _KEY[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/_-"]] = True
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_KINDS = np.full(256, 3, dtype=np.uint8)  # digit, upper case, lower case, other
+_KINDS[48:58], _KINDS[65:91], _KINDS[97:123] = 0, 1, 2
 
 SECRET_WORDS = ["token", "secret", "password", "passwd", "pwd", "key", "apikey", "credential", "auth", "bearer", "private"]
 OTHER_WORDS = ["sha", "sha1", "sha256", "md5", "hash", "digest", "checksum", "commit", "revision", "uuid", "guid", "version",
@@ -43,16 +47,17 @@ _COMMON = re.compile("|".join(sorted(COMMON_WORDS, key=len, reverse=True)))
 
 def features(value: str, before: str, after: str) -> list[float]:
     """Numbers that describe a candidate and its surroundings."""
-    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in value]
-    size = len(value)
-    share = {k: kinds.count(k) / size for k in "dulo"}
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / max(1, size - 1)
-    counts = np.unique(list(value), return_counts=True)[1] / size
+    data = np.frombuffer(value.encode(), dtype=np.uint8)
+    size, kinds = len(data), _KINDS[data]
+    digits, upper, lower, other = (np.bincount(kinds, minlength=4) / size).tolist()
+    changes = int(np.count_nonzero(kinds[1:] != kinds[:-1])) / max(1, size - 1)
+    each = np.bincount(data, minlength=256)
+    counts = each[each > 0] / size
     words = re.findall(r"[a-z]+[0-9]*", before.lower())[-4:]
     near = lambda known: float(sum(any(k == w or (len(k) > 3 and k in w) for k in known) for w in words))
     return [
-        float(size), changes, -float((counts * np.log2(counts)).sum()), share["d"], share["u"], share["l"], share["o"],
-        sum(c in "0123456789abcdefABCDEF" for c in value) / size,
+        float(size), changes, -float((counts * np.log2(counts)).sum()), digits, upper, lower, other,
+        float(each[list(b"0123456789abcdefABCDEF")].sum()) / size,
         sum(len(w) for w in _COMMON.findall(value.lower())) / size,
         value.count("/") / size, value.count("-") / size, float(before[-1:] in "/.@:" and bool(before)), float(after[:1] in "/.@" and bool(after)),
         near(SECRET_WORDS), near(OTHER_WORDS), float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in "\"'" and bool(after)),
@@ -65,24 +70,23 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text", 400_000):
             data, starts = as_bytes(chunk.column("text"))
-            inside = np.append(_KEY[data], False)
-            edge = np.flatnonzero(np.diff(np.concatenate([[False], inside]).astype(np.int8)))
-            begin, end = edge[::2], edge[1::2]
+            inside = _KEY[data]
+            # Texts lie end to end, so runs also begin and end at their borders.
+            border = np.zeros(len(data) + 1, dtype=bool)
+            border[starts] = True
+            begin = np.flatnonzero(inside & (border[:-1] | ~np.append(False, inside)[:-1]))
+            end = np.flatnonzero(inside & (border[1:] | ~np.append(inside, False)[1:])) + 1
             digits = np.append(0, np.cumsum(_DIGIT[data]))
-            some = (end - begin >= SHORTEST) & (end - begin <= LONGEST) & (digits[end] > digits[begin])
+            letters = np.append(0, np.cumsum(_LETTER[data]))
+            some = (end - begin >= SHORTEST) & (digits[end] > digits[begin]) & (letters[end] > letters[begin])
             rows, ids = [], chunk.column("doc_id").to_pylist()
-            for a, b in zip(begin[some].tolist(), end[some].tolist(), strict=True):
-                # A run may reach over texts that touch: cut it at their borders.
-                first, last = np.searchsorted(starts, (a, b - 1), "right") - 1
-                for doc in range(first, last + 1):
-                    low, high = int(starts[doc]), int(starts[doc + 1])
-                    x, y = max(a, low), min(b, high)
-                    value = data[x:y].tobytes().decode("ascii")
-                    if len(value) < SHORTEST or not re.search(r"\d", value) or not re.search("[A-Za-z]", value):
-                        continue
-                    before = data[max(low, x - CONTEXT) : x].tobytes().decode("utf-8", "ignore")
-                    after = data[y : min(high, y + CONTEXT)].tobytes().decode("utf-8", "ignore")
-                    rows.append((ids[doc], x - low, value, before, after, features(value, before, after)))
+            for x, y in zip(begin[some].tolist(), end[some].tolist(), strict=True):
+                doc = int(np.searchsorted(starts, x, "right")) - 1
+                low, high = int(starts[doc]), int(starts[doc + 1])
+                value = data[x:y].tobytes().decode("ascii")
+                before = data[max(low, x - CONTEXT) : x].tobytes().decode("utf-8", "ignore")
+                after = data[y : min(high, y + CONTEXT)].tobytes().decode("utf-8", "ignore")
+                rows.append((ids[doc], x - low, value, before, after, features(value, before, after)))
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.list_(pa.float64()))
                 yield pa.record_batch(
