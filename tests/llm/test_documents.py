@@ -189,3 +189,14 @@ def test_keys_of_any_length_in_touching_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     assert {(r.doc_id, len(r.value)) for r in secrets.find_candidates(docs).collect()} == {(i, 40) for i in range(200)} | {(200, 9000)}
     assert secrets.redact_secrets(docs, forest).where("doc_id = 200").first().text == 'token = "[secret]"'
+
+
+def test_secrets_without_digits_and_with_punctuation(spark):
+    forest = secrets.train_secret_forest(spark, secrets.starter_findings())
+    # All of these keys and passwords are made up.
+    hidden = {'password = "{}"': "p@ss!w0rd#9", "api_key={}": "QzXvKpLmWtRbNcJd", "token: {} ": "KQZXWVJHGFPTBNMRLDSC", "passwd='{}' surpass": "pa$s7"}
+    plain = ["The responsibility for international configuration", "password = None", "class HttpServerConfig", "token: the next word"]
+    rows = [*(k.format(v) for k, v in hidden.items()), *plain]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = [r.text for r in secrets.redact_secrets(docs, forest).orderBy("doc_id").collect()]
+    assert clean == [*(k.format("[secret]") for k in hidden), *plain]

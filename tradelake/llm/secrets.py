@@ -1,6 +1,7 @@
 """Secrets in texts: candidate strings, judged by a random forest.
 
-Candidates are runs of key-like characters with a digit. Many are no secrets:
+Candidates are runs of key-like characters that do not read like plain words,
+and whatever is assigned to a name such as ``password``. Many are no secrets:
 checksums, identifiers, paths, version strings, placeholders. The forest tells
 them apart by length, character transitions, dictionary coverage, signs of a
 path, and neighbouring words, as it learned from labelled findings.
@@ -15,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm.textbytes import as_bytes, text_chunks
+from tradelake.llm.textbytes import LOWER, as_bytes, text_chunks
 
 SHORTEST = 10
 CONTEXT = 48
@@ -43,6 +44,27 @@ COMMON_WORDS = ["the", "and", "for", "test", "example", "sample", "your", "here"
                 "secret", "password", "dummy", "null", "none", "page", "item", "list", "table", "report", "module", "class",
                 "function", "service", "server", "client", "content", "static", "public", "license", "model", "update"]
 _COMMON = re.compile("|".join(sorted(COMMON_WORDS, key=len, reverse=True)))
+# Long words, identifiers and code that stand where secrets may.
+PLAIN_WORDS = ["responsibility", "configuration", "international", "straightforward", "thoroughly", "knowledgeable", "acknowledgement",
+               "subsequently", "architecture", "psychological", "developpement", "gouvernement", "anticonstitutionnellement",
+               "Geschwindigkeit", "Rechtsschutzversicherung", "Zusammenhang", "Wissenschaft", "investigaciones", "desarrollo",
+               "beschikbaarheid", "przedsiebiorstwo", "informazioni", "desenvolvimento", "JavaScript", "PostgreSQL", "TypeScript"]
+PLAIN_VALUES = ["None", "null", "true", "false", "str", "string", "required", "optional", "''", "********", "<password>", "<your-token>",
+                "${PASSWORD}", "$TOKEN", "{{ secret }}", "self.password", "os.environ", "os.getenv(", "get_password()", "request.headers",
+                "config.get(", "args.token", "input(", "Enter your password", "must not be empty", "the", "a", "it", "see below", "value", "name"]
+# Pairs of letters that make up most of ordinary words, and few of random strings.
+_PAIRS = """th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld ur
+me ne wa ro li ri io co ic la el ll ma ta ch om ce ec us ss il ut ol ns ot rt tr ho no ly ac pe ct ca na ge em ir id ad ee em ow
+so lo un po di am pr mo ai ie wh be su op ul iv ev ab im ag ig sh gh ht pl pa bl fi fo ef if ff ke ck ki ry ty mi mp ap ep pi pp
+sp sc cr cl cu ci os ov av vi ex qu ay ey ui ue da do du rs rd rm rn rk rr ts tt tu up ub um od og ob sk sm sy ys mb ba bo bi bu
+fe fa fu gr go ga gi ni nc ne nn nu lt ls lu ja js ka ko wi we wo ei au eu ug ud ye yo zi ze va vo ew oo oi ia oc ib""".split()
+_ORDINARY = np.ones((256, 256), dtype=bool)
+_ORDINARY[97:123, 97:123] = False
+_ORDINARY[[ord(x[0]) for x in _PAIRS], [ord(x[1]) for x in _PAIRS]] = True
+
+# What stands before an assignment or a quoted value, and the value.
+_NAMED = re.compile(rb"(?i:%s)(?:s|[_A-Z0-9-][\w-]*)?[\"']?[ \t]*$" % "|".join(SECRET_WORDS).encode())
+_VALUE = re.compile(rb"""[=>]*[ \t]*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']\S*))""")
 
 
 def features(value: str, before: str, after: str) -> list[float]:
@@ -53,6 +75,8 @@ def features(value: str, before: str, after: str) -> list[float]:
     changes = int(np.count_nonzero(kinds[1:] != kinds[:-1])) / max(1, size - 1)
     each = np.bincount(data, minlength=256)
     counts = each[each > 0] / size
+    small = LOWER[data]
+    ordinary = int(np.count_nonzero(_ORDINARY[small[:-1], small[1:]])) / max(1, size - 1)
     words = re.findall(r"[a-z]+[0-9]*", before.lower())[-4:]
     near = lambda known: float(sum(any(k == w or (len(k) > 3 and k in w) for k in known) for w in words))
     return [
@@ -61,9 +85,30 @@ def features(value: str, before: str, after: str) -> list[float]:
         sum(len(w) for w in _COMMON.findall(value.lower())) / size,
         value.count("/") / size, value.count("-") / size, float(before[-1:] in "/.@:" and bool(before)), float(after[:1] in "/.@" and bool(after)),
         near(SECRET_WORDS), near(OTHER_WORDS), float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in "\"'" and bool(after)),
+        ordinary,
     ]
 
 
+def _assigned(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where the values begin and end that are quoted after, or assigned to, names of secrets."""
+    raw, previous = data.tobytes(), np.append(np.uint8(0), data)[:-1]
+    quoted = ((data == ord('"')) | (data == ord("'"))) & ((previous == ord(" ")) | (previous == ord("\t")))
+    assigned = (data == ord("=")) | (data == ord(":"))
+    marks = np.flatnonzero(quoted | assigned)
+    docs = np.searchsorted(starts, marks, "right") - 1
+    for at, is_assigned, low, high in zip(
+        marks.tolist(), assigned[marks].tolist(), starts[docs].tolist(), starts[docs + 1].tolist(), strict=True
+    ):
+        if _NAMED.search(raw[max(low, at - CONTEXT) : at]):
+            found = _VALUE.match(raw, at + is_assigned, high)
+            if found:
+                x, y = found.span(found.lastindex)
+                if found.lastindex == 3:
+                    y = x + len(found[3].rstrip(b"\"'`,;)}]>="))
+                if y > x:
+                    yield x, y
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Key-like strings of every text (``FINDING``); ``start`` counts UTF-8 bytes."""
 
@@ -78,12 +123,18 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             end = np.flatnonzero(inside & (border[1:] | ~np.append(inside, False)[1:])) + 1
             digits = np.append(0, np.cumsum(_DIGIT[data]))
             letters = np.append(0, np.cumsum(_LETTER[data]))
-            some = (end - begin >= SHORTEST) & (digits[end] > digits[begin]) & (letters[end] > letters[begin])
+            # Without a digit, random strings differ from words by odd pairs of letters or capitals inside.
+            odd = np.append(0, np.cumsum(~_ORDINARY[LOWER[data[:-1]], LOWER[data[1:]]]))
+            humps = np.append(0, np.cumsum((_KINDS[data[:-1]] == 2) & (_KINDS[data[1:]] == 1)))
+            last = end - 1
+            strange = (odd[last] - odd[begin] > 0.3 * (last - begin)) | (humps[last] > humps[begin])
+            some = (end - begin >= SHORTEST) & (letters[end] > letters[begin]) & ((digits[end] > digits[begin]) | strange)
             rows, ids = [], chunk.column("doc_id").to_pylist()
-            for x, y in zip(begin[some].tolist(), end[some].tolist(), strict=True):
+            spans = {*zip(begin[some].tolist(), end[some].tolist(), strict=True), *_assigned(data, starts)}
+            for x, y in sorted(spans):
                 doc = int(np.searchsorted(starts, x, "right")) - 1
                 low, high = int(starts[doc]), int(starts[doc + 1])
-                value = data[x:y].tobytes().decode("ascii")
+                value = data[x:y].tobytes().decode("utf-8", "ignore")
                 before = data[max(low, x - CONTEXT) : x].tobytes().decode("utf-8", "ignore")
                 after = data[y : min(high, y + CONTEXT)].tobytes().decode("utf-8", "ignore")
                 rows.append((ids[doc], x - low, value, before, after, features(value, before, after)))
@@ -133,6 +184,23 @@ def starter_findings(count: int = 3000, seed: int = 1) -> list[tuple[str, str, s
                 (pick(["x", "X", "0", "1"]) * int(rng.integers(10, 40)) + pick(["x1", "a0"]), f"{filler} {pick(SECRET_WORDS)} = {quote}"),
             ][kind]
             found.append((before, value, f"{quote} {filler}", False))
+    for i in range(count):
+        quote, filler = pick(['"', "'", ""]), " ".join(pick(PLAIN_WORDS + COMMON_WORDS) for _ in range(3))
+        named = f"{filler} {pick(['', 'db_', 'my_'])}{pick(SECRET_WORDS)}{pick([' = ', '=', ': '])}{quote}"
+        if i % 2:
+            value = pick([
+                lambda: draw(letters + letters.upper(), int(rng.integers(12, 40))), lambda: draw(pick([letters, letters.upper()]), int(rng.integers(14, 33))),
+                lambda: draw(mixed + "!@#$%^&*?.", int(rng.integers(8, 20))),
+                lambda: pick(COMMON_WORDS).replace("a", "@").replace("o", "0") + draw("!#$%&*?", 1) + draw(mixed, int(rng.integers(3, 8))),
+            ])()
+            found.append((named, value, f"{quote} {filler}", True))
+        else:
+            value, before = pick([
+                (pick(PLAIN_WORDS), f"{filler} "), ("".join(pick(COMMON_WORDS).title() for _ in range(3)), f"{filler} "),
+                (names(3, pick("-_/")), pick([named, f"{filler} "])), (pick(PLAIN_VALUES), named), (pick(PLAIN_WORDS + COMMON_WORDS), named),
+                (names(3, " "), named), (pick(COMMON_WORDS) + "".join(pick(COMMON_WORDS).title() for _ in range(2)), pick([named, f"{filler} "])),
+            ])
+            found.append((before, value, f"{quote} {filler}", False))
     return found
 
 
@@ -153,12 +221,13 @@ def find_secrets(
     ``start`` and ``length`` count UTF-8 bytes; ``least`` is the lowest
     probability that counts as a secret. Null and empty texts, and texts without
     secrets, have no row; repeated rows are each answered; other columns are ignored.
+    A key inside a longer secret has a row of its own.
     """
     judged = forest.transform(
         find_candidates(docs, id_col, text_col).withColumn("features", array_to_vector("features"))
     ).withColumn("probability", vector_to_array("probability")[1])
     return judged.where(F.col("probability") >= least).select(
-        "doc_id", "start", F.length("value").cast("long").alias("length"), "value", "probability"
+        "doc_id", "start", F.octet_length("value").cast("long").alias("length"), "value", "probability"
     )
 
 
@@ -167,7 +236,14 @@ def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, mar
     secrets = find_secrets(docs, forest, id_col=id_col, text_col=text_col).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.sort_array(F.collect_set(F.struct((-F.col("length")).alias("shorter"), "value"))).alias("_secrets")
     )
-    clean = F.aggregate("_secrets", F.col(text_col), lambda text, x: F.replace(text, x["value"], F.lit(mark)))
+
+    def masked(text: Column, value: Column) -> Column:
+        # A short password may be part of other words, which stay.
+        literal = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+        alone = F.regexp_replace(text, literal, F.lit(re.sub(r"([\\$])", r"\\\1", mark)))
+        return F.when(F.length(value) < SHORTEST, alone).otherwise(F.replace(text, value, F.lit(mark)))
+
+    clean = F.aggregate("_secrets", F.col(text_col), lambda text, x: masked(text, x["value"]))
     return docs.join(secrets, F.col(id_col).cast("long") == F.col("_doc"), "left").withColumn(
         text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean)
     ).select(*docs.columns)
