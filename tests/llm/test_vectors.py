@@ -45,3 +45,16 @@ def test_near_vectors(spark, rows, monkeypatch):
     assert sum(r.n_links for r in got.values()) >= 0.99 * sum(map(len, links.values())) > 0
     assert all(got[i].n_links == 0 and got[i].kept for i in (300, 301, 302, 303, 304, 400))
     assert vectors.near_vectors(df.limit(0)).count() == 0
+
+
+def test_deep_trees_keep_close_vectors_together(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF", 25)  # as many levels as half a million vectors have
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(rng.standard_normal((6000, 64)))
+    aside = rng.standard_normal(one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    both = np.concatenate([one, 0.935 * one + np.sqrt(1 - 0.935**2) * aside])
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(both.tolist())], "vec_id long, embedding array<double>, label int")
+    linked = vectors.near_vectors(df).where("n_links > 0").count()
+    assert linked >= 0.9 * len(both)

@@ -17,7 +17,8 @@ from tradelake.sources.lake import ensure_checkpoint_dir, new_run_root
 SEARCH_BLOCK = 8_192
 SEGMENTS = (1, 4, 16)
 
-TREES = 3
+LEAST_TREES = 3
+MISSED = 0.05
 LEAF = 1_000
 SPILL = 0.2
 SAMPLE = 50_000
@@ -163,11 +164,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _projected(levels: int) -> Callable:
+def trees_for(splits: int, closeness: float) -> int:
+    """Trees of so many splits in a row that together part at most ``MISSED`` of the pairs that are just close enough.
+
+    A cut across the middle parts two vectors at angle a with probability a / pi.
+    """
+    together = (1 - math.acos(max(-1.0, min(1.0, closeness))) / math.pi) ** splits
+    return LEAST_TREES if together >= 1 else max(LEAST_TREES, math.ceil(math.log(MISSED) / math.log1p(-together)))
+
+
+def _projected(levels: int, trees: int) -> Callable:
     """Add each vector's positions along the random directions of all trees and levels."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = TREES * levels
+        width = trees * levels
         for batch in batches:
             vectors = batch.column("vector")
             sizes = vectors.value_lengths().to_numpy()
@@ -217,10 +227,11 @@ def _fit_tree(levels: int, closeness: float) -> Callable:
 def random_forest_leaves(vectors: DataFrame, closeness: float) -> DataFrame:
     """Leaves ``(root, node, blocks, vec_id)`` of a forest of recursive random splits.
 
-    ``vectors`` has ``group, vec_id, vector``; each group has ``TREES`` trees of its own. A tree is fitted on
+    ``vectors`` has ``group, vec_id, vector``; each group has trees of its own, more of them
+    the deeper they are, since each level parts some close pairs (``trees_for``). A tree is fitted on
     at most about ``SAMPLE`` vectors of its group, and every vector then goes down every tree. Those
     next to a cut go to both sides; the deeper the trees, the narrower these margins, so
-    that the number of copies does not grow with the data. Leaves hold about ``LEAF``
+    that a tree's number of copies does not grow with the data. Leaves hold about ``LEAF``
     vectors. A node whose vectors are about as close as links are is not cut
     further, nor is one with too few sampled vectors: these are compared whole, in ``blocks``.
     """
@@ -229,15 +240,16 @@ def random_forest_leaves(vectors: DataFrame, closeness: float) -> DataFrame:
     vectors.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
     largest = groups.agg(F.max("rows")).first()[0] or 1
-    levels = max(0, math.ceil(math.log2(largest / LEAF))) + 2
+    splits = max(0, math.ceil(math.log2(largest / LEAF)))
+    levels, count = splits + 2, trees_for(splits, closeness)
     kind = vectors.schema["vector"].dataType.simpleString()
     placed = f"group long, vec_id long, vector {kind}, positions array<float>"
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    trees = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("tree")
 
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1 << 30)) / (1 << 30) * F.col("rows") < SAMPLE
     sample = vectors.join(groups.where(F.col("rows") > LEAF), "group").where(drawn).select("group", "vec_id", "vector")
     (
-        sample.mapInArrow(_projected(levels), placed).join(groups, "group").select("group", "rows", "positions", trees)
+        sample.mapInArrow(_projected(levels, count), placed).join(groups, "group").select("group", "rows", "positions", trees)
         .select(F.xxhash64("group", "tree").alias("root"), "tree", "rows", "positions")
         .groupBy("root").applyInArrow(
             _fit_tree(levels, closeness), "root long, node long, cut double, margin double, blocks int"
@@ -245,7 +257,7 @@ def random_forest_leaves(vectors: DataFrame, closeness: float) -> DataFrame:
     )
     nodes = spark.read.parquet(f"{path}/nodes")
 
-    rows = vectors.select("group", "vec_id", "vector").mapInArrow(_projected(levels), placed).select(
+    rows = vectors.select("group", "vec_id", "vector").mapInArrow(_projected(levels, count), placed).select(
         "group", "vec_id", "positions", trees
     ).select(
         F.xxhash64("group", "tree").alias("root"), F.lit(1).cast("long").alias("node"), "vec_id",
