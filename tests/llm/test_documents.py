@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tradelake.llm import batches, language_model, languages, licence_scan, near_duplicates, packing, repeats, secrets, sentencepieces
+from tradelake.llm import batches, language_model, languages, licence_scan, licences, near_duplicates, packing, repeats, secrets, sentencepieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -166,6 +166,17 @@ def test_licences(spark, docs):
     assert licence_scan.find_licences(docs).count() == 0
 
 
+def test_full_licence_texts_and_headers(spark):
+    stored = licences.stored_texts()
+    mit = next(text for name, text in licences.TEXTS if name == "MIT")
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file\nimport os'
+    texts = [*stored, ("MIT", f"# A tool\n\nIt does things.\n\n## License\n\n{mit}\n\nThanks!"), ("Apache-2.0", header)]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.licence, r.unit, r.matches) for r in licence_scan.find_licences(rows).collect()}
+    units = ["document"] * len(stored) + ["passage", "line"]
+    assert got >= {(i, name, unit, 1) for i, ((name, _), unit) in enumerate(zip(texts, units, strict=True))}
+
+
 def test_secrets(spark, docs, empty):
     forest = secrets.train_secret_forest(spark, secrets.starter_findings())
     # All of these keys are made up.
