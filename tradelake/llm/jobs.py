@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import language_model, languages, licence_scan, near_duplicates, packing, repeats, secrets, sentencepieces, vectors
+from tradelake.llm import language_model, languages, licence_scan, near_duplicates, packing, repeats, secrets, sentencepieces, vectors, whitening
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +63,11 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectors.near_vectors(embeddings(spark, tables_dir), closeness=0.93)
 
 
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sixteen leading whitened components of every vector."""
+    return whitening.whiten(embeddings(spark, tables_dir), components=16)
+
+
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from four fifths of them."""
     scored = language_model.score_texts(documents(spark, tables_dir), trained=share_of("doc_id", 5) != 1)
