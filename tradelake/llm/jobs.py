@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import language_model, languages, licence_scan, near_duplicates, packing, repeats, secrets, sentencepieces, vectors, whitening
+from tradelake.llm import language_model, languages, licence_scan, near_duplicates, packing, repeats, secrets, sentencepieces, vectors, whitening, window_packing
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,6 +30,12 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(documents(spark, tables_dir), tokenizer, size=1024, end_id=2)
 
 
+def pack_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in training windows of 4096 tokens without padding."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return window_packing.pack_windows(documents(spark, tables_dir), tokenizer, size=4096, end_id=2)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of those with a label."""
     docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
