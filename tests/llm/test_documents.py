@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tradelake.llm import batches, language_model, languages, licence_scan, licences, near_duplicates, packing, repeats, secrets, sentencepieces
+from tradelake.llm.textbytes import SpanHash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -49,6 +51,17 @@ def test_repeated_passages(docs, empty, small_batches, length):
     assert repeats.repeated_passages(empty, length).count() == 0
 
 
+def test_a_common_phrase_in_different_surroundings_stays(spark):
+    # Random letters around one phrase: no string of 50 bytes occurs twice. The phrase is the one of 5,000 with
+    # the least hash, so that nearly all strings are filed under it.
+    rng = np.random.default_rng(11)
+    letters = rng.choice(np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8), (400_000, 52)).tobytes().decode()
+    at = 24 * int(np.argmin(SpanHash(np.frombuffer(letters[:120_000].encode(), np.uint8)).windows(24)[::24]))
+    texts = [letters[i : i + 26] + letters[at : at + 24] + letters[i + 26 : i + 52] for i in range(0, len(letters), 52)]
+    df = spark.createDataFrame(pd.DataFrame({"doc_id": range(len(texts)), "text": texts})).repartition(8)
+    assert repeats.repeated_passages(df, 50).where("n_removed > 0").count() == 0
+
+
 @pytest.mark.parametrize("size", [1, 2, 5])
 def test_near_duplicates(docs, empty, monkeypatch, size):
     monkeypatch.setattr(near_duplicates, "LIST_BLOCK", 2)

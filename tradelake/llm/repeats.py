@@ -95,11 +95,13 @@ def _window_hashes(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, le
 class _Digits:
     """Distinct digits of one batch in the order in which they are sent, and how to spread answers back.
 
+    ``stretches`` tell digits apart with all their 64 bits. ``keys`` say which shard compares a digit and, with half of
+    their bits, which ones may need a further digit: keys that are equal by chance cost work, not text.
     ``docs`` are positions in the batch's ascending document ids, in ascending order.
     """
 
     def __init__(self, keys: np.ndarray, stretches: np.ndarray, docs: np.ndarray, shards: int):
-        self._order, first = sorted_unique(keys ^ (stretches * np.uint64(0x9FB21C651E98DF25)))
+        self._order, first = sorted_unique(stretches)
         self._group = segment_ids(np.append(first, len(keys)))
         self._docs = docs
         sent = self._order[first]
@@ -115,7 +117,7 @@ class _Digits:
             present[docs] = True
             owner = (np.cumsum(present) - 1)[docs]
             yield (
-                batch, int(shard), pack(self._keys[part], "<u8"), pack(self._stretches[part] >> np.uint64(32), "<u4"),
+                batch, int(shard), pack(self._keys[part] >> np.uint64(32), "<u4"), pack(self._stretches[part], "<u8"),
                 pack(owner, "<u2" if len(ids) <= 1 << 16 else "<u4"), pack(ids[present], "<i8"),
             )
 
@@ -138,8 +140,8 @@ class _Digits:
 
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
     """Answers of one shard: which digits an earlier document has, and which need a further digit."""
-    keys, counts = unpack(table.column("keys"), "<u8")
-    stretches, _ = unpack(table.column("stretches"), "<u4")
+    keys, counts = unpack(table.column("keys"), "<u4")
+    stretches, _ = unpack(table.column("stretches"), "<u8")
     docs = np.concatenate([
         np.frombuffer(ids.as_buffer(), "<i8")[
             np.frombuffer(owners.as_buffer(), "<u2" if len(owners.as_buffer()) == 2 * n else "<u4")
@@ -148,13 +150,13 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     ])
     answers = np.zeros(len(keys), dtype=np.uint8)
 
-    order, first = sorted_unique(keys)
+    order, first = sorted_unique(keys.astype(np.uint64) << np.uint64(32))
     group = segment_ids(np.append(first, len(keys)))
     several = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first)
     differ = np.minimum.reduceat(stretches[order], first) != np.maximum.reduceat(stretches[order], first)
     answers[order] = np.where((several & differ)[group], np.uint8(UNDECIDED), np.uint8(UNIQUE))
 
-    order, first = sorted_unique(keys ^ (stretches.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)))
+    order, first = sorted_unique(stretches)
     group = segment_ids(np.append(first, len(keys)))
     earlier = docs[order] != np.minimum.reduceat(docs[order], first)[group]
     answers[order[earlier]] = REPEATED
@@ -196,6 +198,7 @@ def repeated_passages(
     runs), ``kept_sha256`` and ``kept`` (the remaining bytes, which may cut a
     character). Null and empty texts, and texts shorter than ``length``, lose
     nothing. Ids must be unique and not null. Other columns of ``docs`` are ignored.
+    Strings are compared by 64-bit hashes: two different ones count as equal once in 2**64 times.
     """
     if length < 4:
         raise ValueError("length must be at least 4 bytes")
@@ -212,7 +215,7 @@ def repeated_passages(
         sizes = end - begin + 1
         windows = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         hashes = _window_hashes(data, starts, windows, length)
-        return windows, _Digits(hashes, np.zeros_like(hashes), np.searchsorted(starts, windows, "right") - 1, shards)
+        return windows, _Digits(hashes, hashes, np.searchsorted(starts, windows, "right") - 1, shards)
 
     def send_stretches(key, table):
         ids, data, starts = sorted_texts(table)
