@@ -12,6 +12,7 @@ equal length, so no task holds more than its own documents.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from bisect import bisect_right
@@ -21,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,32 +31,90 @@ from tokenizers import Tokenizer
 from tradelake.sources.lake import new_run_root
 
 KNOWN_WORDS = 300_000
+FEW_PIECES = 100_000
 # Python's split() also parts words at these, which tokenizers do not count as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile(r"[^\t-\r ]+")
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, task int, place long, ids binary"
 
+# Words of these characters are split and lower-cased alike by any rule for Latin text. "<|" may begin a special token.
+_PLAIN = re.compile("(?!.*<\\|)[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
+class PlainWords:
+    """Token ids of many plain words at once, by a byte-level BPE with word ends.
+
+    A zero byte stands for the end of each part of a word. Its tokens come first in the order of merging, so
+    it joins the byte before it at once, and every part ends with a token that holds it.
+    """
+
+    def __init__(self, vocabulary: dict[str, int]):
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in printable}
+        byte_of |= {chr(256 + i): b for i, b in enumerate(x for x in range(256) if x not in set(printable))}
+        ranks, self._last = {}, np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, rank in vocabulary.items():
+            self._last[rank] = last = token.endswith("</w>")
+            packed = bytes(byte_of[c] for c in token.removesuffix("</w>"))
+            if len(packed) == 1 or 0 not in packed:
+                ranks.setdefault(packed + b"\0" * last, rank)
+        self._encoding = tiktoken.Encoding("word_ends", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        parts = [_PARTS.findall(word.lower()) for word in words]
+        ids = np.array(self._encoding.encode_ordinary("".join(["\0".join(p) + "\0" for p in parts])), "<u4")
+        ends = np.flatnonzero(self._last[ids])[np.cumsum([len(p) for p in parts]) - 1] * 4 + 4
+        packed, start = ids.tobytes(), 0
+        for end in ends.tolist():
+            yield packed[start:end]
+            start = end
+
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers, for tokenizers that drop white space."""
+    """Token ids of words as little-endian 32-bit numbers, for tokenizers that drop white space.
+
+    Most of the time goes into words met for the first time. Where the tokenizer lower-cases words and has word ends, plain
+    ones take a faster way to the same ids.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self._plain = PlainWords(spec["model"]["vocab"]) if _has_plain_words(spec) else None
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
         ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = packed = np.array(ids, "<u4").tobytes()
         return packed
 
     def encode(self, text: str) -> bytes:
         words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        if self._plain:
+            new = [word for word in set(words) if word not in self and _PLAIN.fullmatch(word)]
+            if new:
+                self.update(zip(new, self._plain.encode(new), strict=True))
         return b"".join(map(self.__getitem__, words))
 
 
+def _has_plain_words(spec: dict) -> bool:
+    """Whether a tokenizer lower-cases text, parts words as ``_PARTS`` does and merges bytes in the order of their ids."""
+    split = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    steps = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
+    parts = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    model = spec["model"]
+    merged = [model["vocab"].get("".join(m if isinstance(m, list) else m.split())) for m in model.get("merges", [])]
+    return (
+        steps == ["NFC", "Replace", "Lowercase"] and len(parts) == 2 and parts[0].get("pattern") == {"Regex": split}
+        and model.get("end_of_word_suffix") == "</w>" and None not in merged and merged == sorted(merged)
+    )
+
+
 class Run(NamedTuple):
     """Equal pieces of documents of one length: ``count`` of them from rank ``rank`` on, ``start`` tokens into each."""
 
@@ -246,7 +306,8 @@ def pack_windows(
     )
     # At most ``size`` rows.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = _Places(plan_windows(histogram, size))
+    slots = plan_windows(histogram, size)
+    places = _Places(slots)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,8 +339,11 @@ def pack_windows(
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * keep_ids
     key = ["task", "piece_length", "place"]
     held = pieces.select("task", F.col("length").alias("piece_length"), "place", "ids")
-    # Few documents are cut: only their ids are read again.
-    cut = placed.where("not whole").drop("ids_crc32").join(held, key).withColumn(
+    # Only the ids of pieces that were cut are read again. The plan tells how many there are, mostly few.
+    cut = placed.where("not whole").drop("ids_crc32")
+    if sum(slot.run.count for slot in slots if slot.length < slot.run.source) <= FEW_PIECES:
+        cut = F.broadcast(cut)
+    cut = held.join(cut, key).withColumn(
         "ids", F.substring("ids", F.col("from_token").cast("int") * 4 + 1, F.col("length").cast("int") * 4)
     ).withColumn("ids_crc32", F.crc32("ids"))
     whole = placed.where("whole")
