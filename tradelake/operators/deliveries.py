@@ -8,7 +8,7 @@ byte-exact while the shuffle stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.names import hash_source, mask_source, utc_date
@@ -111,3 +111,12 @@ def sample_notes(notes: DataFrame, seed: int, fraction: float = 0.01, key: str =
     bits53 = (1 << 53) - 1
     u = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(bits53)).cast("double") / float(1 << 53)
     return notes.where(u < fraction)
+
+
+def replaced_files(files: DataFrame) -> DataFrame:
+    """Paths of note files of which a later one has the same base name; among files of one time, the larger path counts as later."""
+    newest_first = Window.partitionBy("source_file").orderBy(F.desc("modified_at"), F.desc("file_path"))
+    return (
+        files.select("source_file", "modified_at", "file_path", F.row_number().over(newest_first).alias("age"))
+        .where("age > 1").select("file_path")
+    )

@@ -45,7 +45,7 @@ FACT_STORED = with_field(FACT_HASH, "trade_month", StringType())
 LEDGER_SCHEMA = "load_id string, step string, at timestamp"
 
 
-def _no_hook(load_id: str, step: str) -> None:
+def no_hook(load_id: str, step: str) -> None:
     return None
 
 
@@ -88,7 +88,7 @@ class GoldStore:
         load_id: str,
         order_col: str | None = None,
         retracted: DataFrame | None = None,
-        on_step: StepHook = _no_hook,
+        on_step: StepHook = no_hook,
     ) -> None:
         """Apply the silver rows as batches ordered by ``order_col`` (one batch if None).
 
@@ -104,7 +104,7 @@ class GoldStore:
         """
         for pending in self.pending():
             if pending != load_id:
-                self._finish(pending, _no_hook)
+                self._finish(pending, no_hook)
         done = self.steps_done(load_id)
         if "committed" in done:
             return

@@ -11,10 +11,12 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WORKDIR_CONF = "spark.tradelake.workdir"
+RUNS = "run_id string, slot int, number long"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -136,6 +138,50 @@ class Lake:
             .parquet(self.path(name))
         )
 
+    # -- tables that live from run to run ---------------------------------
+
+    def published_run(self, name: str) -> str | None:
+        """The run whose rows a published table holds, or None if it was never published."""
+        found = self._published(name)
+        return found and found["run_id"]
+
+    def publish(
+        self, df: DataFrame, name: str, run_id: str, schema: StructType,
+        partition_by: list[str] | None = None, allow_empty: bool = False,
+    ) -> bool:
+        """Replace a table that must never be missing or half written, and say whether it was replaced.
+
+        The rows go to the one of the table's two folders that is not in use, and then one small record
+        makes that folder the table. A run that stops before leaves the old rows in place; starting it again
+        writes the unused folder anew. ``df`` may therefore read the table itself. An empty result replaces
+        nothing unless allowed, and neither does a run that is published already. One run at a time may write a table.
+        """
+        now = self._published(name)
+        if now and now["run_id"] == run_id:
+            return False
+        slot = 1 - now["slot"] if now else 0
+        self.replace(df, f"{name}/{slot}", partition_by)
+        if not allow_empty and self.read(f"{name}/{slot}", schema).isEmpty():
+            return False
+        self._record(name, run_id, slot, now["number"] + 1 if now else 0)
+        return True
+
+    def read_published(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of the last published run; none if there was no run yet."""
+        now = self._published(name)
+        return self.read(f"{name}/{now['slot']}", schema) if now else self.spark.createDataFrame([], schema)
+
+    def read_replaced(self, name: str, schema: StructType) -> DataFrame:
+        """The rows that the last published run replaced, which stay until the next run writes."""
+        now = self._published(name)
+        return self.read(f"{name}/{1 - now['slot']}", schema) if now and now["number"] else self.spark.createDataFrame([], schema)
+
+    def _published(self, name: str) -> Row | None:
+        return self.read_or_empty(f"{name}/_runs", RUNS).orderBy(F.desc("number")).first()
+
+    def _record(self, name: str, run_id: str, slot: int, number: int) -> None:
+        self.append(self.spark.createDataFrame([(run_id, slot, number)], RUNS).coalesce(1), f"{name}/_runs")
+
 
 def _by_partition(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """Group rows by their output partition before a partitioned write.
