@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import assets, audits, deliveries, linking, lots, reports
+from tradelake.operators import assets, audits, deliveries, linking, lots, performance, reports
 from tradelake.operators.allocation import conform_trades, distinct_trades, note_totals as totals_of
 from tradelake.operators.ranking import global_rank
 from tradelake.plans.common import feed_rows, load_silver, run_lake, silver, store_silver
@@ -168,3 +168,14 @@ def realized_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def asset_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assets.asset_classes(silver(spark, tables_dir))
+
+
+# Performance --------------------------------------------------------------------
+
+
+def money_weighted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.money_weighted_returns(silver(spark, tables_dir))
+
+
+def account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.account_growth(silver(spark, tables_dir))
