@@ -224,3 +224,33 @@ def test_secrets_without_digits_and_with_punctuation(spark):
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     clean = [r.text for r in secrets.redact_secrets(docs, forest).orderBy("doc_id").collect()]
     assert clean == [*(k.format("[secret]") for k in hidden), *plain]
+
+
+def test_whole_secrets_of_many_kinds(spark):
+    forest = secrets.train_secret_forest(spark, secrets.starter_findings())
+    rng = np.random.default_rng(77)
+    draw = lambda alphabet, size: "".join(rng.choice(list(alphabet), size))
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    mixed = upper + upper.lower() + digits
+    # All of these secrets are made up, and so is what looks like one.
+    block = lambda: "\n".join(draw(mixed + "+/", 64) for _ in range(4))
+    hidden = {
+        "see {} for the session": lambda: f"eyJhbGciOiJIUzI1NiJ9.eyJ{draw(mixed, 60)}.{draw(mixed + '-_', 43)}",
+        "my file\n{}\nends here": lambda: f"-----BEGIN RSA PRIVATE KEY-----\n{block()}\n-----END RSA PRIVATE KEY-----",
+        "connect to postgres://app:{}@db.internal:5432/main now": lambda: draw(mixed, 12),
+        "we used {} in the script": lambda: "AKIA" + draw(upper + digits, 16),
+        "and then {} came up": lambda: draw(mixed + "/+", 40),
+        "password: {}": lambda: draw(digits, 6), "DB_PASSWORD={}": lambda: draw(mixed, 14), '"client_secret": "{}"': lambda: draw(mixed, 32),
+    }
+    plain = {
+        "commit {} fixed it": lambda: draw("0123456789abcdef", 40), "request id {} failed": lambda: "-".join(draw("0123456789abcdef", n) for n in (8, 4, 4, 4, 12)),
+        "look in /usr/local/lib/{}/index.html": lambda: "module" + draw(digits, 3), "release version-{} is out": lambda: ".".join(draw(digits, 2)),
+        "call {} for help": lambda: draw(digits, 9), "max_tokens: {}": lambda: draw(digits, 4),
+    }
+    rows = [(form.format(make()), form.format("[secret]") if form in hidden else None, form) for form, make in (hidden | plain).items() for _ in range(40)]
+    docs = spark.createDataFrame([(i, r[0], "x", 1) for i, r in enumerate(rows)], "doc_id long, text string, secrets string, `row` int")
+    right = dict.fromkeys(hidden | plain, 0)
+    for row in secrets.redact_secrets(docs, forest).collect():
+        text, masked, form = rows[row.doc_id]
+        right[form] += row.text == (masked or text) and row.secrets == "x"
+    assert {form: n for form, n in right.items() if n < (40 if form in plain else 36)} == {}

@@ -1,7 +1,8 @@
 """Secrets in texts: candidate strings, judged by a random forest.
 
 Candidates are runs of key-like characters that do not read like plain words,
-and whatever is assigned to a name such as ``password``. Many are no secrets:
+whatever is assigned to a name such as ``password``, and what has the form of a web token, a private key or a
+password in a URL, each as a whole. Many are no secrets:
 checksums, identifiers, paths, version strings, placeholders. The forest tells
 them apart by length, character transitions, dictionary coverage, signs of a
 path, and neighbouring words, as it learned from labelled findings.
@@ -35,6 +36,7 @@ _KINDS = np.full(256, 3, dtype=np.uint8)  # digit, upper case, lower case, other
 _KINDS[48:58], _KINDS[65:91], _KINDS[97:123] = 0, 1, 2
 
 SECRET_WORDS = ["token", "secret", "password", "passwd", "pwd", "key", "apikey", "credential", "auth", "bearer", "private"]
+PASSWORD_WORDS = ["password", "passwd", "pwd", "pass", "passphrase", "pin", "secret"]
 OTHER_WORDS = ["sha", "sha1", "sha256", "md5", "hash", "digest", "checksum", "commit", "revision", "uuid", "guid", "version",
                "build", "file", "path", "url", "example", "integrity", "etag", "id"]
 # Words that fill names, paths and placeholders, but hardly ever a random string.
@@ -66,6 +68,20 @@ _ORDINARY[[ord(x[0]) for x in _PAIRS], [ord(x[1]) for x in _PAIRS]] = True
 _NAMED = re.compile(rb"(?i:%s)(?:s|[_A-Z0-9-][\w-]*)?[\"']?[ \t]*$" % "|".join(SECRET_WORDS).encode())
 _VALUE = re.compile(rb"""[=>]*[ \t]*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']\S*))""")
 
+# Secrets with a form of their own: what they begin with or stand behind, and the whole of them from there on.
+_FORMS = [
+    (b"-----BEGIN ", re.compile(
+        rb"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+        rb"(?:(?:[^-]|-(?!----))*-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\n)*[A-Za-z0-9+/=]{16,})*)"
+    )),
+    (b"eyJ", re.compile(rb"eyJ[\w-]{5,}(?:\.[\w-]+){1,4}")),
+    (b"://", re.compile(rb"""://[^\s/:@"'<>]*:([^\s/"'<>]+)@(?=[\w\[])""")),
+]
+# How keys of well-known services begin.
+_KNOWN = re.compile(r"AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|sk_live_|sk_test_|sk-|xox[abprs]-|AIza|eyJ|-----BEGIN ")
+_PASSWORD = re.compile(rf"(?i:{'|'.join(PASSWORD_WORDS)})[\"']?\s*[:=]?\s*[\"']?$")
+_IN_URL = re.compile(r"://[^\s/:@]*:$")
+
 
 def features(value: str, before: str, after: str) -> list[float]:
     """Numbers that describe a candidate and its surroundings."""
@@ -85,7 +101,8 @@ def features(value: str, before: str, after: str) -> list[float]:
         sum(len(w) for w in _COMMON.findall(value.lower())) / size,
         value.count("/") / size, value.count("-") / size, float(before[-1:] in "/.@:" and bool(before)), float(after[:1] in "/.@" and bool(after)),
         near(SECRET_WORDS), near(OTHER_WORDS), float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in "\"'" and bool(after)),
-        ordinary,
+        ordinary, float(bool(_PASSWORD.search(before))), float(bool(_KNOWN.match(value))), float(after[:1] == "@" and bool(_IN_URL.search(before))),
+        float(bool(re.search(r"[A-Z]", value) and re.search(r"[a-z]", value) and re.search(r"[0-9]", value))),
     ]
 
 
@@ -109,6 +126,18 @@ def _assigned(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]
                     yield x, y
 
 
+def _formed(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where secrets that have a form of their own begin and end."""
+    raw = data.tobytes()
+    for mark, form in _FORMS:
+        at = raw.find(mark)
+        while at >= 0:
+            found = form.match(raw, at, int(starts[np.searchsorted(starts, at, "right")]))
+            if found:
+                yield found.span(found.lastindex or 0)
+            at = raw.find(mark, max(at + 1, found.end() if found else 0))
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Key-like strings of every text (``FINDING``); ``start`` counts UTF-8 bytes."""
 
@@ -130,7 +159,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             strange = (odd[last] - odd[begin] > 0.3 * (last - begin)) | (humps[last] > humps[begin])
             some = (end - begin >= SHORTEST) & (letters[end] > letters[begin]) & ((digits[end] > digits[begin]) | strange)
             rows, ids = [], chunk.column("doc_id").to_pylist()
-            spans = {*zip(begin[some].tolist(), end[some].tolist(), strict=True), *_assigned(data, starts)}
+            spans = {*zip(begin[some].tolist(), end[some].tolist(), strict=True), *_assigned(data, starts), *_formed(data, starts)}
             for x, y in sorted(spans):
                 doc = int(np.searchsorted(starts, x, "right")) - 1
                 low, high = int(starts[doc]), int(starts[doc + 1])
@@ -201,6 +230,44 @@ def starter_findings(count: int = 3000, seed: int = 1) -> list[tuple[str, str, s
                 (names(3, " "), named), (pick(COMMON_WORDS) + "".join(pick(COMMON_WORDS).title() for _ in range(2)), pick([named, f"{filler} "])),
             ])
             found.append((before, value, f"{quote} {filler}", False))
+    web, base64 = mixed + "-_", mixed + "+/"
+    # What stands before a harmless string must not name a secret.
+    fillers = PLAIN_WORDS + [word for word in COMMON_WORDS if word not in SECRET_WORDS]
+    invented = lambda: "".join(pick(_PAIRS) for _ in range(int(rng.integers(5, 9))))
+    for i in range(count):
+        filler = " ".join(pick([pick(fillers), invented()]) for _ in range(3))
+        start = f"{filler}{pick([' ', ': ', ' (', chr(10)])}"
+        url = f"{filler} {pick(['postgres', 'mysql', 'mongodb', 'amqp', 'redis', 'https', 'ftp'])}://{pick(['', *COMMON_WORDS])}:"
+        host = f"@{pick(COMMON_WORDS)}.{pick(COMMON_WORDS)}:5432/{pick(COMMON_WORDS)}"
+        password = f"{pick(['', 'db_', 'my '])}{pick(PASSWORD_WORDS)}"
+        number = draw("0123456789", int(rng.integers(4, 13)))
+        block = chr(10).join(draw(base64, 64) for _ in range(int(rng.integers(1, 6))))
+        kind = f"{pick(['RSA ', 'EC ', 'OPENSSH ', 'ENCRYPTED ', ''])}PRIVATE KEY-----"
+        if i % 2:
+            before, value, after = pick([
+                (start, f"eyJ{draw(web, int(rng.integers(12, 50)))}.eyJ{draw(web, int(rng.integers(12, 200)))}.{draw(web, 43)}", f" {filler}"),
+                (start, f"-----BEGIN {kind}\n{block}\n-----END {kind}", f"\n{filler}"),
+                (url, pick([draw(mixed, int(rng.integers(5, 24))), draw(letters, int(rng.integers(5, 14))), pick(COMMON_WORDS) + number[:4],
+                            draw(mixed + "!#$%&*?.", int(rng.integers(6, 20)))]), host),
+                (start, pick(["AKIA", "ASIA"]) + draw(letters.upper() + "0123456789", 16), f" {filler}"),
+                (start, pick(["ghp_", "sk_live_", "xoxb-", "glpat-"]) + draw(mixed, int(rng.integers(20, 40))), f" {filler}"),
+                (start, draw(base64, 40), f" {filler}"),
+                (f'{filler} {pick(SECRET_WORDS)}{pick([" = ", "=", ": "])}"', draw("0123456789" * 2 + "abcdef", pick([32, 40, 64])), f'" {filler}'),
+                (f"{filler} {pick([password, password.upper()])}{pick([': ', '=', ' = '])}", number, pick([f" {filler}", f"\n{filler}", ""])),
+            ])
+            found.append((before, value, after, True))
+        else:
+            before, value, after = pick([
+                (url, pick(["${PASSWORD}", "********", "$DB_PASSWORD", "{password}", "xxxx"]), host),
+                (f"{filler} {pick(['token', 'key', 'auth', 'tokens', 'keys'])}{pick([': ', '='])}", number[: int(rng.integers(1, 9))], f" {filler}"),
+                (f"{filler} {password}_{pick(['length', 'count', 'min', 'max', 'id', 'days'])}=", number[: int(rng.integers(1, 4))], f" {filler}"),
+                (start, draw("0123456789abcdef", pick([32, 40, 64])), f" {filler}"),
+                (f"{filler} integrity=\"", f"{pick(['sha256', 'sha384', 'sha512'])}-{draw(base64, pick([43, 64, 86]))}", f"=\" {filler}"),
+                (start, f"{names(2, pick(['-', '_', '/']))}{pick(['-', '_', '/'])}{pick(COMMON_WORDS).title()}{number[:4]}", f" {filler}"),
+                (start, "".join(pick(COMMON_WORDS).title() for _ in range(4)) + number[:2], f" {filler}"),
+                (start, invented().upper(), f" {filler}"), (start, invented().upper(), f" {filler}"), (start, pick([invented(), invented().title()]), f" {filler}"),
+            ])
+            found.append((before, value, after, False))
     return found
 
 
@@ -232,9 +299,12 @@ def find_secrets(
 
 
 def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, mark: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mark``; all rows and columns stay."""
-    secrets = find_secrets(docs, forest, id_col=id_col, text_col=text_col).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.sort_array(F.collect_set(F.struct((-F.col("length")).alias("shorter"), "value"))).alias("_secrets")
+    """``docs`` with every secret in the text replaced by ``mark``; all rows and columns stay.
+
+    Null and empty texts stay as they are. Of rows with one id, each loses the secrets of all of them.
+    """
+    secrets = find_secrets(docs, forest, id_col=id_col, text_col=text_col).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.struct((-F.col("length")).alias("shorter"), "value"))).alias("secrets")
     )
 
     def masked(text: Column, value: Column) -> Column:
@@ -243,7 +313,10 @@ def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, mar
         alone = F.regexp_replace(text, literal, F.lit(re.sub(r"([\\$])", r"\\\1", mark)))
         return F.when(F.length(value) < SHORTEST, alone).otherwise(F.replace(text, value, F.lit(mark)))
 
-    clean = F.aggregate("_secrets", F.col(text_col), lambda text, x: masked(text, x["value"]))
-    return docs.join(secrets, F.col(id_col).cast("long") == F.col("_doc"), "left").withColumn(
-        text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean)
-    ).select(*docs.columns)
+    # The whole row travels as one column, so that no name can clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.col("row")[text_col]
+    clean = F.when(F.col("secrets").isNull(), text).otherwise(F.aggregate("secrets", text, lambda kept, x: masked(kept, x["value"])))
+    return rows.join(secrets, F.col("row")[id_col].cast("long") == F.col("doc_id"), "left").select(
+        *[(clean if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns]
+    )
