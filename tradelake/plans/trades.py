@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import assets, audits, deliveries, linking, lots, performance, reports
+from tradelake.operators import assets, audits, deliveries, linking, lots, performance, quality, reports, risk, tax
 from tradelake.operators.allocation import conform_trades, distinct_trades, note_totals as totals_of
 from tradelake.operators.ranking import global_rank
 from tradelake.plans.common import feed_rows, load_silver, run_lake, silver, store_silver
@@ -179,3 +179,21 @@ def money_weighted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.account_growth(silver(spark, tables_dir))
+
+
+def account_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.account_risk(silver(spark, tables_dir))
+
+
+def monthly_tax_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tax.monthly_tax_gains(silver(spark, tables_dir))
+
+
+# Quality ------------------------------------------------------------------------
+
+
+def quality_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of every month and broker, and answer all spans of months from these."""
+    lake = run_lake(spark, "quality")
+    quality.refresh_summaries(lake, silver(spark, tables_dir))
+    return quality.quality_by_span(quality.stored_summaries(lake))
