@@ -34,6 +34,23 @@ def test_nearest(spark, rows, monkeypatch):
     assert vectors.nearest(df.limit(0), df).count() == 0
 
 
+def test_bounds_exclude_most_pairs():
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((40, 64))
+    made = np.floor(32 * (centres[np.arange(4000) % 40] + 0.4 * rng.standard_normal((4000, 64))))
+    asked, scores = made[::50], made[::50] @ made.T
+    least = np.sort(scores, axis=1)[:, -6]
+    profiles = [(vectors.segment_profile(asked, s), vectors.segment_profile(made, s)) for s in vectors.SEGMENTS]
+    kept = set(zip(*(x.tolist() for x in vectors.possible_pairs(profiles, least)), strict=True))
+    assert set(zip(*(x.tolist() for x in np.nonzero(scores >= least[:, None])), strict=True)) <= kept
+    assert len(kept) < 0.2 * scores.size
+    ids = np.arange(4000)
+    query, found, score = vectors.best_matches(ids[::50], asked, ids, made, 5)
+    for i, q in enumerate(ids[::50]):
+        order = [x for x in np.lexsort((ids, -scores[i])) if x != q][:5]
+        assert found[query == q].tolist() == order and score[query == q].tolist() == scores[i][order].tolist()
+
+
 def test_near_vectors(spark, rows, monkeypatch):
     monkeypatch.setattr(vectors, "LEAF", 20)  # less than a cluster, so that some leaves are compared in blocks
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")

@@ -15,7 +15,9 @@ from tradelake.operators.linking import connected_components
 from tradelake.sources.lake import ensure_checkpoint_dir, new_run_root
 
 SEARCH_BLOCK = 8_192
-SEGMENTS = (1, 4, 16)
+SEGMENTS = (1, 4, 16, 32)
+# Vectors compared one by one at a time: 64 MB for 64 components.
+PAIRS = 1 << 16
 
 LEAST_TREES = 3
 MISSED = 0.05
@@ -65,41 +67,52 @@ def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.clip(exact, -(2**63), 2**63 - 1).astype(np.int64)
 
 
+def possible_pairs(levels: list[tuple[np.ndarray, np.ndarray]], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Queries and vectors, by position, whose inner product may reach what the query needs at least.
+
+    ``levels`` are profiles of queries and vectors, coarse to fine. Each level bounds only what the ones before left.
+    """
+    keep = np.ones((len(least), len(levels[0][1])), bool)
+    for of_queries, of_vectors in levels:
+        asked, rows = np.flatnonzero(keep.any(axis=1)), np.flatnonzero(keep.any(axis=0))
+        bound = of_queries[asked] @ of_vectors[rows].T
+        bound += 1e-9 * np.abs(bound) + 1e-6
+        keep[np.ix_(asked, rows)] &= bound >= least[asked, None]
+    return np.nonzero(keep)
+
+
+def _pair_scores(queries: np.ndarray, vectors: np.ndarray, asked: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    if 4 * len(asked) > len(queries) * len(vectors):  # one product of matrices is faster than many of vectors
+        return _inner(queries, vectors)[asked, rows]
+    most = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
+    if most >= 2**53:
+        return np.array([_inner(queries[[q]], vectors[[x]])[0, 0] for q, x in zip(asked, rows, strict=True)], np.int64)
+    parts = [slice(i, i + PAIRS) for i in range(0, len(asked), PAIRS)]
+    return np.concatenate([np.zeros(0), *[np.einsum("ij,ij->i", queries[asked[p]], vectors[rows[p]]) for p in parts]]).astype(np.int64)
+
+
 def best_matches(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> list[tuple[int, int, int]]:
-    """``(query_id, vec_id, score)`` of each query's k best vectors, ties to the smaller id, its own id left out."""
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, vector ids and scores of each query's k best vectors, ties to the smaller id, its own id left out."""
     levels = [(segment_profile(queries, s), segment_profile(vectors, s)) for s in SEGMENTS]
-    best_ids = np.zeros((len(queries), 0), np.int64)
-    best = np.zeros((len(queries), 0), np.int64)
+    best = [np.zeros(0, np.int64)] * 3  # positions of queries in ascending order, vector ids, scores
+    least = np.full(len(queries), -np.inf)
     for at in range(0, len(ids), 512):
-        rows = np.arange(at, min(at + 512, len(ids)))
-        if best.shape[1] >= k and best_ids[:, k - 1].min() >= 0:
-            # Coarse to fine: drop vectors whose bound is below every query's k-th score.
-            least = best[:, k - 1].astype(np.float64)
-            for of_queries, of_vectors in levels:
-                bound = of_queries @ of_vectors[rows].T
-                slack = 1e-9 * np.abs(bound) + 1e-6
-                rows = rows[(bound + slack >= least[:, None]).any(axis=0)]
-        if not len(rows):
-            continue
-        scores = _inner(queries, vectors[rows])
-        found = np.broadcast_to(ids[rows], scores.shape)
-        own = found == query_ids[:, None]
-        scores = np.concatenate([best, np.where(own, np.int64(-(2**63)), scores)], axis=1)
-        found = np.concatenate([best_ids, np.where(own, np.int64(-1), found)], axis=1)
-        # Earlier columns have smaller ids, so a stable sort settles ties; own rows go last.
-        rank = np.argsort(np.where(found == -1, np.inf, -scores.astype(np.float64)), axis=1, kind="stable")
-        if np.abs(scores[found != -1]).max(initial=0) >= 2**53:
-            rank = np.array([sorted(range(len(s)), key=lambda i: (f[i] == -1, -int(s[i]), i)) for s, f in zip(scores, found, strict=True)])
-        best = np.take_along_axis(scores, rank[:, :k], axis=1)
-        best_ids = np.take_along_axis(found, rank[:, :k], axis=1)
-    return [
-        (int(query), int(x), int(s))
-        for query, xs, ss in zip(query_ids, best_ids, best, strict=True) for x, s in zip(xs, ss, strict=True) if x != -1
-    ]
+        part = slice(at, at + 512)
+        asked, rows = possible_pairs([(q, v[part]) for q, v in levels], least)
+        other = ids[part][rows] != query_ids[asked]
+        asked, rows = asked[other], rows[other]
+        scores = _pair_scores(queries, vectors[part], asked, rows)
+        better = scores >= least[asked]
+        new = (asked[better], ids[part][rows[better]], scores[better])
+        query, found, score = (np.concatenate(x) for x in zip(best, new, strict=True))
+        order = np.lexsort((found, ~score, query))  # ~ turns the order around without overflow
+        query = query[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        best = [x[rank < k] for x in (query, found[order], score[order])]
+        least[query[rank == k - 1]] = score[order][rank == k - 1]
+    return query_ids[best[0]], best[1], best[2]
 
 
 def nearest(
@@ -136,17 +149,16 @@ def nearest(
     right = whole(queries).select("*", part(down).alias("y"), every(across).alias("x"))
 
     def search(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        rows = []
+        found = [[np.zeros(0, np.int64)] * 3]
         if ours.num_rows and theirs.num_rows:
             size, wanted = (t.column("vector").combine_chunks().value_lengths().to_numpy() for t in (ours, theirs))
             for length in np.intersect1d(size, wanted):
                 some, asked = ours.filter(pa.array(size == length)), theirs.filter(pa.array(wanted == length))
-                rows += best_matches(
+                found.append(best_matches(
                     asked.column("vec_id").to_numpy(), _matrix(asked.column("vector")),
                     some.column("vec_id").to_numpy(), _matrix(some.column("vector")), k,
-                )
-        columns = list(zip(*rows, strict=True)) or [[], [], []]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns, strict=True)})
+                ))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     found = left.groupBy("x", "y").cogroup(right.groupBy("x", "y")).applyInArrow(
         search, "query_id long, vec_id long, score long"
