@@ -81,6 +81,32 @@ def test_near_duplicates(docs, empty, monkeypatch, size):
     assert near_duplicates.near_duplicates(empty, size).count() == 0
 
 
+@pytest.mark.parametrize("rows, free", [(200, 0), (200, 3), (200, 60), (200, 200)])
+def test_rest_of_a_hot_group_meets(spark, rows, free):
+    df = spark.range(rows).select(F.lit(1).alias("g"), F.col("id").alias("doc_id"), F.lit(1).alias("one"), (F.col("id") >= free).alias("linked"))
+    parts = {}
+    for r in near_duplicates._remaining(df, ["g"], "one", 20).collect():
+        parts.setdefault(r.part, set()).add(r.doc_id)
+    meet = {(a, b) for own in parts.values() for a in own for b in own}
+    assert meet >= {(a, b) for a in range(free) for b in range(rows)}
+
+
+def test_rows_sent_for_a_hot_group_grow_with_it(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LIST_BLOCK", 20)
+    sent = []
+    for size in (200, 400, 800):
+        made = spark.range(size).select(
+            F.col("id").alias("doc_id"), F.lit(0).alias("at"), F.lit(5).alias("value"),
+            F.transform(F.sequence(F.lit(0), F.lit(31)), lambda x: F.when(x == F.col("id") % 32, F.col("id").cast("int")).otherwise(x)).alias("signature"),
+        )
+        # All but one are like the least document.
+        made = made.withColumn("signature", F.when(F.col("doc_id") == 7, F.array_repeat(F.lit(-1), 32)).otherwise(F.col("signature")))
+        links, rest = near_duplicates._long_lists(made, 13)
+        assert links.count() == size - 2
+        sent.append(rest.count())
+    assert sent[1] <= 2.2 * sent[0] and sent[2] <= 2.2 * sent[1] and sent[2] <= 1.2 * 800
+
+
 def test_text_scores(docs, empty, small_batches):
     held = lambda i: i % 4 == 0
     got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}

@@ -8,9 +8,12 @@
    under their first ``COORDINATES - t + 1``; the common rest is skipped.
 3. Within a posting list, collisions over the whole signature are counted, and
    only links that join groups not yet joined are handed on: a list of n
-   documents gives at most n - 1 links. Long lists are compared in blocks.
+   documents gives at most n - 1 links.
 4. Groups found so far are confirmed on the full shingle sets, again handing on
    only links that join.
+
+A long list or a large group is first compared with its least document, in as many tasks as it needs. Documents like that one are
+joined, however many they are; only the others are compared further, in blocks.
 """
 
 from __future__ import annotations
@@ -165,6 +168,8 @@ def _colliding(matches: int) -> Callable:
             keys, ids = table.column("list").to_numpy(), table.column("doc_id").to_numpy()
             signature = table.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
             joined, links = Joined(len(keys)), []
+            known = np.flatnonzero(table.column("linked").to_numpy())
+            joined.root[known] = known[np.searchsorted(keys[known], keys[known])]
             for lag in range(1, len(keys)):
                 near = np.flatnonzero(keys[lag:] == keys[:-lag])
                 if not len(near):
@@ -216,10 +221,36 @@ def _confirmed(words: int, similarity: float) -> Callable:
     return confirm
 
 
-def _block_pairs(blocks: F.Column, own: F.Column) -> F.Column:
-    """Numbers of all pairs of blocks that contain block ``own``: any two rows meet in one."""
-    other = F.sequence(F.lit(0), (blocks - 1).cast("int"))
-    return F.transform(other, lambda x: F.least(x, own) * blocks + F.greatest(x, own))
+def _block_of(doc: str, blocks: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(doc), blocks).cast("int")
+
+
+def _remaining(rows: DataFrame, group: list[str], size: str, block: int) -> DataFrame:
+    """Send rows to the parts of their group in which every pair still to be compared meets.
+
+    Rows that are ``linked`` to one document need no comparison with each other. The others meet in all pairs of their blocks,
+    and each of these blocks meets each block of linked rows. So copies grow with the number of blocks that are not linked.
+    """
+    free = ~F.col("linked")
+    blocks = lambda which: F.ceil(F.sum(F.when(which, F.col(size)).otherwise(0)) / block).cast("int")
+    counts = rows.groupBy(*group).agg(blocks(free).alias("free"), blocks(F.col("linked")).alias("fixed")).where("free > 0")
+    each = lambda count, part: F.when(F.col(count) > 0, F.transform(F.sequence(F.lit(0), F.col(count) - 1), part)).otherwise(F.array())
+    own_free, own_fixed = _block_of("doc_id", F.col("free")), _block_of("doc_id", F.greatest("fixed", F.lit(1)))
+    among = each("free", lambda x: F.struct(F.least(x, own_free).alias("a"), F.greatest(x, own_free).alias("b"), F.lit(False).alias("mixed")))
+    across = each("fixed", lambda x: F.struct(own_free.alias("a"), x.alias("b"), F.lit(True).alias("mixed")))
+    fixed = each("free", lambda x: F.struct(x.alias("a"), own_fixed.alias("b"), F.lit(True).alias("mixed")))
+    parts = F.when(free, F.concat(among, across)).otherwise(fixed)
+    return rows.join(counts, group).withColumn("part", F.explode(parts)).withColumn("part", F.xxhash64("part")).drop("free", "fixed")
+
+
+def _long_lists(postings: DataFrame, matches: int) -> tuple[DataFrame, DataFrame]:
+    """Links to the least document of each long posting list, and the lists in which the rest is compared."""
+    least = postings.groupBy("at", "value").agg(F.min_by("signature", "doc_id").alias("least"), F.min("doc_id").alias("dst"))
+    equal = F.size(F.filter(F.zip_with("signature", "least", lambda a, b: a == b), lambda x: x))
+    rows = postings.join(least, ["at", "value"]).withColumn("linked", equal >= matches).withColumn("one", F.lit(1)).drop("least")
+    links = rows.where("linked and doc_id <> dst").select(F.col("doc_id").alias("src"), "dst")
+    parts = _remaining(rows, ["at", "value"], "one", LIST_BLOCK)
+    return links, parts.select(F.xxhash64("at", "value", "part").alias("list"), "doc_id", "signature", "linked")
 
 
 def near_duplicates(
@@ -237,7 +268,8 @@ def near_duplicates(
     ensure_checkpoint_dir(spark)
     matches = least_matches(similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    path = f"{new_run_root(spark, 'near-duplicates')}/signatures"
+    root = new_run_root(spark, "near-duplicates")
+    path = f"{root}/signatures"
     texts.mapInArrow(
         _signatures(words), "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"
     ).write.parquet(path)
@@ -255,36 +287,41 @@ def near_duplicates(
         .where(F.size("pairs") >= matches)
         .select("doc_id", F.slice("pairs", F.lit(1), F.size("pairs") - matches + 1).alias("pairs"))
     )
-    blocks = F.ceil(F.col("pair.n") / LIST_BLOCK)
-    lists = (
-        prefix.join(leaders.select("doc_id", "signature"), "doc_id")
-        .select("doc_id", "signature", F.explode("pairs").alias("pair"))
-        .select(
-            "doc_id", "signature", "pair",
-            F.explode(_block_pairs(blocks, F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))).alias("block"),
-        )
-        .select(F.xxhash64("pair.at", "pair.value", "block").alias("list"), "doc_id", "signature")
-    )
+    prefix.select("doc_id", F.explode("pairs").alias("pair")).select("doc_id", "pair.*").write.parquet(f"{root}/postings")
+    postings = spark.read.parquet(f"{root}/postings").join(leaders.select("doc_id", "signature"), "doc_id")
+    linked, hot = _long_lists(postings.where(F.col("n") > LIST_BLOCK), matches)
+    lists = postings.where(F.col("n") <= LIST_BLOCK).select(
+        F.xxhash64("at", "value").alias("list"), "doc_id", "signature", F.lit(False).alias("linked")
+    ).unionByName(hot)
     candidates = (
         lists.repartition("list").sortWithinPartitions("list")
-        .mapInArrow(_colliding(matches), "src long, dst long").distinct()
+        .mapInArrow(_colliding(matches), "src long, dst long").unionByName(linked).distinct()
     )
     groups = connected_components(candidates)
 
-    sizes = (
-        groups.join(signed.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-        .groupBy("label").agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
-    )
-    members = groups.join(sizes, "label").select(
-        F.col("node").alias("doc_id"), "label",
-        F.explode(_block_pairs(F.col("blocks"), F.pmod(F.xxhash64("node"), "blocks").cast("int"))).alias("pair"),
-    )
-    links = (
-        texts.join(members, "doc_id")
-        .select(F.xxhash64("label", "pair").alias("block"), "doc_id", "text")
-        .repartition("block").sortWithinPartitions("block")
-        .mapInArrow(_confirmed(words, similarity), "src long, dst long").distinct()
-    )
+    sized = groups.join(signed.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    blocks = sized.groupBy("label").agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
+
+    def confirm(members: DataFrame) -> DataFrame:
+        return (
+            texts.join(members, "doc_id").select(F.xxhash64("label", "part").alias("block"), "doc_id", "text")
+            .repartition("block").sortWithinPartitions("block")
+            .mapInArrow(_confirmed(words, similarity), "src long, dst long").distinct()
+        )
+
+    # The least document of a large group is in all of its blocks.
+    own = F.array(_block_of("node", F.col("blocks")))
+    part = F.when(F.col("node") == F.col("label"), F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))).otherwise(own)
+    links = confirm(groups.join(blocks, "label").select(F.col("node").alias("doc_id"), "label", F.explode(part).alias("part")))
+    large = blocks.where("blocks > 1").checkpoint()
+    if not large.isEmpty():
+        links = links.checkpoint()
+        reached = connected_components(links).select("node", F.col("label").alias("reached"))
+        heads = reached.select(F.col("node").alias("label"), F.col("reached").alias("head"))
+        rows = sized.join(large, "label").join(reached, "node", "left").join(heads, "label", "left")
+        joined = (F.col("node") == F.col("label")) | F.coalesce(F.col("reached") == F.col("head"), F.lit(False))
+        rows = rows.select(F.col("node").alias("doc_id"), "label", "n_shingles", joined.alias("linked"))
+        links = links.unionByName(confirm(_remaining(rows, ["label"], "n_shingles", GROUP_BLOCK))).distinct()
     linked = connected_components(links)
     component = (
         equal.join(linked, equal["leader"] == linked["node"], "left")
