@@ -57,3 +57,11 @@ def test_clusters_follow_chains_of_shared_trades(spark):
     got = {r.source_file: (r.cluster, r.cluster_size) for r in linking.linked_notes(silver).collect()}
     assert got == want
     assert got["e.txt"] == ("a.txt", 4) and "g.txt" not in got and "h.txt" not in got
+
+
+def test_labels_are_never_broadcast(spark, capsys):
+    edges = spark.createDataFrame([(2, 1), (3, 2), (5, 4)], "src long, dst long")
+    found = linking.connected_components(edges, checkpoint=False)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
