@@ -81,6 +81,11 @@ def test_near_duplicates(docs, empty, monkeypatch, size):
     assert near_duplicates.near_duplicates(empty, size).count() == 0
 
 
+def test_documents_are_never_broadcast_to_join_their_groups(docs, capsys):
+    near_duplicates.near_duplicates(docs).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("rows, free", [(200, 0), (200, 3), (200, 60), (200, 200)])
 def test_rest_of_a_hot_group_meets(spark, rows, free):
     df = spark.range(rows).select(F.lit(1).alias("g"), F.col("id").alias("doc_id"), F.lit(1).alias("one"), (F.col("id") >= free).alias("linked"))
