@@ -97,3 +97,10 @@ def test_names_without_an_account_form_their_own_group(spark):
     pnl = lots.realized_pnl(df).collect()[0]
     assert pnl.account is None and pnl.matched_quantity == 4
     assert pnl.realized_pnl == pytest.approx(60.0 - 4 * 10.0)
+
+
+def test_running_totals_are_never_broadcast(trades, capsys):
+    df, _ = trades
+    for result in (lots.realized_pnl(df), lots.fifo_lots(df), lots.matched_sells(df)):
+        result.explain()
+        assert "Broadcast" not in capsys.readouterr().out

@@ -15,7 +15,8 @@ the lots between ``C_{i-1}`` and ``C_i``, read by an as-of lookup. Every
 running total is taken in two levels, over the trading days of an account
 and asset and then within one day, so no window holds more than one day of
 one account's trades in one asset (or more rows than the calendar has
-days), however hot the account or asset.
+days), however hot the account or asset. These totals are joined by merging:
+there are nearly as many as trades, too many to broadcast from the driver.
 
 Costs and proceeds are net of allocated fees: a buy lot costs its
 ``allocated_total_cost`` (gross plus fees) and a sell brings in its
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.reports import with_account
+from tradelake.sources.lake import new_run_root
 
 GROUP = ["account", "asset"]
 _ORDER = ["trading_date", "source_file", "trade_seq"]
@@ -64,7 +66,8 @@ def _sequenced(silver: DataFrame) -> DataFrame:
     Running totals are taken in two levels: over the trading days of an
     account and asset (one row per day), then within one day. No window
     holds more than one day of one account's trades in one asset, or more
-    rows than the calendar has days.
+    rows than the calendar has days. The result is stored, as sells and lots
+    both read it, some of them more than once.
     """
     rows = _net(silver)
     is_buy = F.col("is_buy")
@@ -86,8 +89,8 @@ def _sequenced(silver: DataFrame) -> DataFrame:
     )
     in_day = _running(_IN_DAY, by=DAY)
     in_day_before = _running(_IN_DAY, by=DAY, upto=-1)
-    seq = rows.join(days, DAY)
-    return seq.select(
+    seq = rows.join(days.hint("merge"), DAY)
+    seq = seq.select(
         *seq.columns,
         (F.col("_bought_before_day") + F.coalesce(F.sum(buy_qty).over(in_day_before), F.lit(0)))
         .cast("long")
@@ -97,6 +100,9 @@ def _sequenced(silver: DataFrame) -> DataFrame:
             "cost_before"
         ),
     ).drop("_bought_before_day", "_sold_before_day", "_cost_before_day")
+    path = f"{new_run_root(silver.sparkSession, 'lots')}/sequenced"
+    seq.write.parquet(path)
+    return silver.sparkSession.read.schema(seq.schema).parquet(path)
 
 
 def _sells(seq: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ def _sells(seq: DataFrame) -> DataFrame:
     )
     in_day = _running(_IN_DAY, by=DAY)
     low = F.least(F.coalesce("_min_before_day", F.lit(0)), F.lit(0), F.min("_slack").over(in_day))
-    sells = sells.join(days, DAY).withColumn("c", F.col("sold_through") + low)
+    sells = sells.join(days.hint("merge"), DAY).withColumn("c", F.col("sold_through") + low)
     prev_in_day = Window.partitionBy(*DAY).orderBy(*_IN_DAY)
     return sells.withColumn(
         "c_prev", F.coalesce(F.lag("c").over(prev_in_day), F.col("_c_before_day"))
@@ -174,7 +180,7 @@ def fifo_lots(silver: DataFrame) -> DataFrame:
     """One row per buy lot: how much of it later sells consumed and what stays open."""
     seq = _sequenced(silver)
     matched_total = _sells(seq).groupBy(*PAIR).agg(F.max("c").alias("_matched"))
-    lots = _lots(seq).join(matched_total, PAIR, "left")
+    lots = _lots(seq).join(matched_total.hint("merge"), PAIR, "left")
     consumed = F.least(
         F.col("quantity"),
         F.greatest(F.lit(0), F.coalesce(F.col("_matched"), F.lit(0)) - F.col("lot_start")),
@@ -206,7 +212,7 @@ def matched_sells(silver: DataFrame) -> DataFrame:
     before = _cost_at(lots, sells, "c_prev")
     # A trade is identified by its note and position.
     keys = ["source_file", "trade_seq"]
-    out = sells.join(after, keys).join(before, keys)
+    out = sells.join(after.hint("merge"), keys).join(before.hint("merge"), keys)
     matched = (F.col("c") - F.col("c_prev")).cast("long")
     share = F.when(F.col("quantity") > 0, matched / F.col("quantity")).otherwise(F.lit(0.0))
     cost = F.col("cost_at_c") - F.col("cost_at_c_prev")
@@ -242,10 +248,10 @@ def realized_pnl(silver: DataFrame) -> DataFrame:
         F.sum(F.col("net_amount") * share).alias("matched_proceeds"),
         F.max("c").alias("_matched"),
     )
-    lots = _lots(seq).join(sold.select(*PAIR, "_matched"), PAIR)
+    lots = _lots(seq).join(sold.select(*PAIR, "_matched").hint("merge"), PAIR)
     consumed = F.least(F.col("quantity"), F.greatest(F.lit(0), F.col("_matched") - F.col("lot_start")))
     cost = lots.groupBy(*PAIR).agg(F.sum(consumed * F.col("unit_cost")).alias("matched_cost"))
-    out = sold.join(cost, PAIR, "left").withColumn("matched_cost", F.coalesce("matched_cost", F.lit(0.0)))
+    out = sold.join(cost.hint("merge"), PAIR, "left").withColumn("matched_cost", F.coalesce("matched_cost", F.lit(0.0)))
     return out.select(
         *GROUP,
         "sells",
