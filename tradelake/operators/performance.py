@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,11 +180,19 @@ def money_weighted_returns(silver: DataFrame) -> DataFrame:
     return lists.mapInPandas(solve, "account string, year int, solutions long, growth double")
 
 
-def _on_days(days: np.ndarray, at: np.ndarray, values: np.ndarray, before: float) -> np.ndarray:
-    """A value that changes on some days (``at``, in any order), as it is before all ``days`` and at the end of each."""
+def filled_prices(days: np.ndarray, at: np.ndarray, price: np.ndarray) -> np.ndarray:
+    """An asset's price before all ``days`` and at the end of each: the latest so far, else the first later one."""
     order = np.argsort(at)
-    known = np.append(before, values[order])
-    return np.append(before, known[np.searchsorted(at[order], days, "right")])
+    return price[order][np.maximum(np.searchsorted(at[order], np.append(days[0] - 1, days), "right") - 1, 0)]
+
+
+def _sorted_lists(lists: pa.ListArray, *fields: str) -> tuple[np.ndarray, ...]:
+    """Bounds of lists of structs within the values of their fields, which are sorted by the first one in each list."""
+    bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    rows = lists.flatten()
+    values = [rows.field(f).to_numpy(zero_copy_only=False) for f in fields]
+    order = np.lexsort((values[0], np.repeat(np.arange(len(lists)), np.diff(bounds))))
+    return bounds, *(v[order] for v in values)
 
 
 def growth_and_low(worth: np.ndarray, bought: np.ndarray, sold: np.ndarray) -> tuple[float, float]:
@@ -207,11 +216,16 @@ def account_growth(silver: DataFrame, few_prices: int = FEW_PRICES) -> DataFrame
     spark = silver.sparkSession
     date = F.unix_date("trading_date").alias("day")
     # One number for each trading day of the calendar.
-    days = np.array(sorted(r[0] for r in silver.select(date).distinct().collect()))
+    seen = silver.select("asset", date).distinct().agg(F.collect_set("day"), F.count_distinct("asset")).first()
+    days = np.array(sorted(seen[0]))
     prices = day_prices(silver).groupBy("asset").agg(F.collect_list(F.struct(date, "price")).alias("prices"))
     known = None
-    if silver.select("asset").distinct().count() * len(days) <= few_prices:
-        known = spark.sparkContext.broadcast({r["asset"]: [tuple(p) for p in r["prices"]] for r in prices.collect()})
+    if seen[1] * len(days) <= few_prices:
+        rows = prices.toArrow().combine_chunks()
+        table = np.zeros((rows.num_rows, len(days) + 1))
+        for i, series in enumerate(rows.column("prices")):
+            table[i] = filled_prices(days, *(series.values.field(f).to_numpy(zero_copy_only=False) for f in ("day", "price")))
+        known = spark.sparkContext.broadcast((rows.column("asset").to_pylist(), table))
 
     held = day_holdings(silver).groupBy("account", "asset").agg(
         F.first("start").cast("double").alias("start"), F.collect_list(F.struct(date, F.col("held").cast("double").alias("held"))).alias("changes")
@@ -229,25 +243,49 @@ def account_growth(silver: DataFrame, few_prices: int = FEW_PRICES) -> DataFrame
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for holdings, payments in zip(batch.column("holdings"), batch.column("payments"), strict=True):
-                day, bought, sold = np.array([tuple(p.values()) for p in payments.as_py()]).T
-                own = days[np.searchsorted(days, day.min()) :]
-                worth = np.zeros(len(own) + 1)
-                for holding in holdings:
-                    row = holding.as_py()
-                    series = known.value.get(row["asset"], []) if known else [tuple(p.values()) for p in row["prices"] or []]
-                    if not series:
-                        continue
-                    at, price = np.array(series).T
-                    shares_at, shares = np.array([tuple(c.values()) for c in row["changes"]]).T
-                    before = price[at < own[0]]
-                    first = price[at.argmin()] if not len(before) else price[np.where(at < own[0], at, -np.inf).argmax()]
-                    worth += _on_days(own, at, price, first) * _on_days(own, shares_at, shares, row["start"])
-                flows = np.zeros((2, len(own)))
-                flows[:, np.searchsorted(own, day)] = bought, sold
-                found.append(growth_and_low(worth, *flows))
-            growth, low = zip(*found, strict=True) if found else ((), ())
+            if not batch.num_rows:
+                continue
+            paid_from, paid_on, bought, sold = _sorted_lists(batch.column("payments"), "day", "bought", "sold")
+            paid_on = np.searchsorted(days, paid_on)
+            holdings = batch.column("holdings")
+            held_from, rows = holdings.offsets.to_numpy() - holdings.offsets[0].as_py(), holdings.flatten()
+            starts = rows.field("start").to_numpy(zero_copy_only=False)
+            changed_from, changed_on, shares = _sorted_lists(rows.field("changes"), "day", "held")
+            changed_on = np.searchsorted(days, changed_on)
+            if known:
+                assets, table = known.value
+                found = pc.index_in(rows.field("asset"), value_set=pa.array(assets, pa.string()))
+                priced = pc.fill_null(found, -1).to_numpy(zero_copy_only=False)
+            else:
+                priced_from, priced_on, price = _sorted_lists(pc.fill_null(rows.field("prices"), []), "day", "price")
+            results = []
+            for account in range(len(batch)):
+                paid = slice(paid_from[account], paid_from[account + 1])
+                # Place 0 is the end of the day before the account's first one.
+                first = paid_on[paid.start]
+                worth = np.zeros(len(days) - first + 1)
+                for i in range(held_from[account], held_from[account + 1]):
+                    if known:
+                        if priced[i] < 0:
+                            continue
+                        series = table[priced[i], first:]
+                    else:
+                        own = slice(priced_from[i], priced_from[i + 1])
+                        if own.start == own.stop:
+                            continue
+                        series = filled_prices(days, priced_on[own], price[own])[first:]
+                    at, held = 0, starts[i]
+                    for j in range(changed_from[i], changed_from[i + 1]):
+                        upto = changed_on[j] - first + 1
+                        if held:
+                            worth[at:upto] += held * series[at:upto]
+                        at, held = upto, shares[j]
+                    if held:
+                        worth[at:] += held * series[at:]
+                flows = np.zeros((2, len(worth) - 1))
+                flows[:, paid_on[paid] - first] = bought[paid], sold[paid]
+                results.append(growth_and_low(worth, *flows))
+            growth, low = zip(*results, strict=True)
             yield pa.record_batch({"account": batch.column("account"), "growth": pa.array(growth, pa.float64()), "low_to_peak": pa.array(low, pa.float64())})
 
     return accounts.mapInArrow(follow, "account string, growth double, low_to_peak double")
