@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tradelake.operators import notes as note_ops
+from tradelake.operators.reports import with_account
 from tradelake.plans import notes, trades
 from tradelake.plans.common import parsed_notes, silver
 
@@ -48,3 +49,17 @@ def test_audit_sample_is_reproducible_and_near_one_percent(spark, data_root):
     for year, n in per_year.items():
         bound = 4 * math.sqrt(n * 0.01 * 0.99) + 1
         assert abs(got.get(year, 0) - n * 0.01) <= bound
+
+
+def test_no_note_carries_a_sketch_of_accounts(spark, sf_small, capsys):
+    trades.approx_accounts_monthly(spark, sf_small).explain()
+    steps = [x for x in capsys.readouterr().out.splitlines() if "approx_count_distinct" in x]
+    assert steps and not any("source_file" in x.split("functions=")[0] for x in steps)
+    exact = {
+        r.m: (r.a, r.n)
+        for r in with_account(silver(spark, sf_small)).groupBy(F.date_format("trading_date", "yyyy-MM").alias("m"))
+        .agg(F.count_distinct("account").alias("a"), F.count_distinct("source_file").alias("n")).collect()
+    }
+    got = {r.trade_month: (r.accounts, r.notes) for r in trades.approx_accounts_monthly(spark, sf_small).collect()}
+    assert got.keys() == exact.keys()
+    assert all(got[m][1] == n and abs(got[m][0] - a) <= 0.1 * a for m, (a, n) in exact.items())

@@ -127,9 +127,15 @@ def approx_distinct_assets_daily(silver: DataFrame, rsd: float = 0.02) -> DataFr
 
 
 def approx_accounts_monthly(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
-    return with_account(silver).groupBy(trade_month(F.col("trading_date")).alias("trade_month")).agg(
+    """Estimated number of accounts and exact number of notes of each month.
+
+    Notes are made distinct first: counted in one step with the estimate,
+    each note would carry a sketch of its own.
+    """
+    notes = silver.select(trade_month(F.col("trading_date")).alias("trade_month"), "source_file").distinct()
+    return with_account(notes).groupBy("trade_month").agg(
         F.approx_count_distinct("account", rsd).alias("accounts"),
-        F.count_distinct("source_file").alias("notes"),
+        F.count("source_file").alias("notes"),
     )
 
 
