@@ -117,3 +117,8 @@ def test_account_growth(spark, sf_small, few_prices):
             peak = max(peak, index)
             low, before, day = min(low, index / peak), now, day + dt.timedelta(1)
         assert (got[account].growth, got[account].low_to_peak) == pytest.approx((index, low), rel=1e-9)
+
+
+def test_prices_are_filled_in_for_every_trading_day():
+    got = performance.filled_prices(np.array([10, 11, 13, 20]), np.array([13, 11]), np.array([3.0, 2.0]))
+    assert got.tolist() == [2, 2, 2, 3, 3]
