@@ -28,6 +28,14 @@ def test_money_weighted_return(days, flows, solutions, growth):
         assert found[1] == pytest.approx(growth, rel=1e-6)
 
 
+def test_lists_of_flows_are_solved_together():
+    lists = [([2, 1, 0], [-1.0, 5.0, -6.0]), ([], []), ([0, 365], [110.0, -100.0]), ([0, 1, 2, 3], [-6.0, 11.0, -6.0, 1.0]), ([365, 100, 0], [-100.0, -50.0, 150.0])]
+    bounds = np.cumsum([0, *(len(days) for days, _ in lists)])
+    solutions, growth = performance.money_weighted_growth(bounds, *(np.concatenate(x) for x in zip(*lists)))
+    assert solutions.tolist() == [2, 0, 1, 3, 1]
+    assert growth == pytest.approx([np.nan, np.nan, 1.1, np.nan, 1.0], nan_ok=True)
+
+
 def history(rows):
     """Price of an asset and worth of an account at the end of any day, straight from the trades."""
     paid, trades = defaultdict(lambda: [0, 0]), defaultdict(list)

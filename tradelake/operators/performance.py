@@ -6,11 +6,9 @@ shuffled grows with these, never with accounts times days.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -89,58 +87,104 @@ def year_end_worth(silver: DataFrame) -> DataFrame:
     return held.join(prices, ["asset", "year"], "left").groupBy("account", "first", "year").agg(F.sum(value).alias("worth"))
 
 
-def daily_factors(days: np.ndarray, flows: np.ndarray) -> list[float]:
-    """Logarithms of all factors g for which the flows, each times g to the power of its days, add up to nothing.
+def _balance(power: np.ndarray, sign: np.ndarray, size: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """For each row, the sum of its flows times exp(``x``) to their powers, as a share of their sizes."""
+    weight = size + power * x[:, None]
+    weight = np.exp(weight - weight.max(axis=1, keepdims=True))
+    total = (weight * sign).sum(axis=1) / weight.sum(axis=1)
+    return np.where(np.abs(total) < 1e-14, 0.0, total)
 
-    ``days`` ascend and no flow is 0. Between two solutions lies one of the derivative, after division by the lowest power;
-    that has one flow less. So solutions are found from the simplest derivative back to the flows themselves.
+
+def _daily_factors(power: np.ndarray, flows: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Logarithms of all factors g for which a row's flows, each times g to the power of its days, add up to nothing.
+
+    A row has ``length`` flows other than 0 of both signs by ascending days, then zeros. Its solutions ascend, then come NaNs.
+    Between two solutions lies one of the derivative, after division by the lowest power; that has one flow less.
+    So solutions are found from the simplest derivative back to the flows themselves, for all rows at once.
     """
-    steps = [(days.astype(float), np.sign(flows), np.log(np.abs(flows)))]
-    while (steps[-1][1][1:] != steps[-1][1][:-1]).sum() > 1:
-        power, sign, size = steps[-1]
-        steps.append((power[1:], sign[1:], size[1:] + np.log(power[1:] - power[0])))
-    found: list[float] = []
-    for power, sign, size in reversed(steps):
-
-        def balance(x: float) -> float:
-            weight = size + power * x
-            weight = np.exp(weight - weight.max())
-            total = float(weight @ sign) / float(weight.sum())
-            return 0.0 if abs(total) < 1e-14 else total
-
-        def far(x: float, step: float, wanted: float) -> float:
-            while balance(x) * wanted <= 0:
-                x, step = x + step, step * 2
+    rows, width = flows.shape
+    sign = np.sign(flows)
+    with np.errstate(divide="ignore"):
+        sizes = [np.log(np.abs(flows))]
+    inside = np.arange(1, width) < length[:, None]
+    changes = (sign[:, 1:] != sign[:, :-1]) & inside
+    # Derivatives are taken until one change of signs is left.
+    depth = np.where(changes.cumsum(axis=1) < changes.sum(axis=1, keepdims=True), 1, 0).sum(axis=1)
+    for k in range(depth.max()):
+        sizes.append(sizes[-1][:, 1:] + np.log(np.where(inside[:, k:], power[:, k + 1:] - power[:, k:k + 1], 1.0)))
+    found = np.full((rows, 1), np.nan)
+    for k in range(depth.max(), -1, -1):
+        at = np.flatnonzero(depth >= k)
+        terms = power[at, k:], sign[at, k:], sizes[k][at]
+
+        def far(x: np.ndarray, step: float, wanted: np.ndarray) -> np.ndarray:
+            left = np.arange(len(x))
+            while len(left := left[_balance(*(t[left] for t in terms), x[left]) * wanted[left] <= 0]):
+                x[left] += step
+                step *= 2
             return x
 
         # Far to either side the lowest or the highest power decides.
-        middle = found or [0.0]
-        points = [far(middle[0], -0.01, sign[0]), *found, far(middle[-1], 0.01, sign[-1])]
-        values = [balance(x) for x in points]
-        solved = [x for x, v in zip(points, values, strict=True) if v == 0]
-        for low, high, at_low, at_high in zip(points, points[1:], values, values[1:], strict=False):
-            if at_low * at_high < 0:
-                while low < (half := (low + high) / 2) < high:
-                    if balance(half) * at_low > 0:
-                        low = half
-                    else:
-                        high = half
-                solved.append(high)
-        found = sorted(solved)
+        known = found[at]
+        count = (~np.isnan(known)).sum(axis=1)
+        first = np.where(count > 0, known[:, 0], 0.0)
+        last = np.where(count > 0, known[np.arange(len(at)), np.maximum(count - 1, 0)], 0.0)
+        low, high = far(first, -0.01, sign[at, k]), far(last, 0.01, sign[at, length[at] - 1])
+        points = np.column_stack([low, np.where(np.isnan(known), high[:, None], known), high])
+        values = np.column_stack([_balance(*terms, x) for x in points.T])
+        zero_row, zero = np.nonzero(values == 0)
+        row, i = np.nonzero(values[:, :-1] * values[:, 1:] < 0)
+        low, high, at_low = points[row, i], points[row, i + 1], values[row, i]
+        own = [t[row] for t in terms]
+        while ((low < (half := (low + high) / 2)) & (half < high)).any():
+            above = _balance(*own, half) * at_low > 0
+            low, high = np.where(above, half, low), np.where(above, high, half)
+        row, x = np.append(zero_row, row), np.append(points[zero_row, zero], high)
+        order = np.lexsort((x, row))
+        row, x = row[order], x[order]
+        solved = np.full((rows, max(np.bincount(row, minlength=1).max(), 1)), np.nan)
+        solved[at[row], np.arange(len(row)) - np.searchsorted(row, row)] = x
+        found = solved
     return found
 
 
+def money_weighted_growth(bounds: np.ndarray, days: np.ndarray, flows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of daily factors that explain each list of flows, and the growth over its whole time if there is just one, else NaN.
+
+    List ``i`` has the flows from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
+    lists = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    kept = np.flatnonzero(flows != 0)
+    kept = kept[np.lexsort((days[kept], lists[kept]))]
+    lists, days, flows = lists[kept], days[kept].astype(float), flows[kept]
+    length = np.bincount(lists, minlength=len(bounds) - 1)
+    start = np.cumsum(length) - length
+    gains = np.bincount(lists[flows > 0], minlength=len(length))
+    solutions, growth = np.zeros(len(length), dtype=np.int64), np.full(len(length), np.nan)
+    two = np.flatnonzero((length == 2) & (gains == 1))
+    solutions[two], growth[two] = 1, -flows[start[two]] / flows[start[two] + 1]
+    more = np.flatnonzero((length > 2) & (gains > 0) & (gains < length))
+    more = more[np.argsort(length[more], kind="stable")]
+    while len(more):
+        # Lists of like lengths are solved together, as many as fit some ten megabytes with all their derivatives.
+        width = length[more[0]] * 5 // 4
+        some = more[:max(1, 1_000_000 // width**2)]
+        some = some[length[some] <= width]
+        more = more[len(some):]
+        places = np.arange(length[some].max())
+        real = places < length[some][:, None]
+        at = np.where(real, start[some][:, None] + places, 0)
+        found = _daily_factors(np.where(real, days[at], 0.0), np.where(real, flows[at], 0.0), length[some])
+        solutions[some] = (~np.isnan(found)).sum(axis=1)
+        time = days[start[some] + length[some] - 1] - days[start[some]]
+        growth[some] = np.where(solutions[some] == 1, np.exp(found[:, 0] * time), np.nan)
+    return solutions, growth
+
+
 def money_weighted_return(days: np.ndarray, flows: np.ndarray) -> tuple[int, float | None]:
     """Number of daily factors that explain the flows, and the growth over their whole time if there is just one."""
-    days, flows = days[flows != 0], flows[flows != 0]
-    order = np.argsort(days)
-    days, flows = days[order], flows[order]
-    if not len(flows) or (flows > 0).all() or (flows < 0).all():
-        return 0, None
-    if len(flows) == 2:
-        return 1, float(-flows[0] / flows[1])
-    found = daily_factors(days, flows)
-    return len(found), math.exp(found[0] * (days[-1] - days[0])) if len(found) == 1 else None
+    solutions, growth = money_weighted_growth(np.array([0, len(days)]), days, flows)
+    return int(solutions[0]), float(growth[0]) if solutions[0] == 1 else None
 
 
 def money_weighted_returns(silver: DataFrame) -> DataFrame:
@@ -167,17 +211,19 @@ def money_weighted_returns(silver: DataFrame) -> DataFrame:
         F.when(F.abs(total) > ROUNDING * F.sum(F.abs("flow")), total).otherwise(0.0).alias("flow")
     )
     # At most one flow for each day of a year.
-    lists = flows.groupBy("account", "year").agg(F.collect_list("days").alias("days"), F.collect_list("flow").alias("flows"))
+    lists = flows.groupBy("account", "year").agg(F.collect_list(F.struct("days", "flow")).alias("flows"))
 
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [money_weighted_return(np.asarray(d), np.asarray(f)) for d, f in zip(batch["days"], batch["flows"], strict=True)]
-            yield pd.DataFrame({
-                "account": batch["account"], "year": batch["year"],
-                "solutions": [n for n, _ in found], "growth": pd.array([g for _, g in found], "Float64"),
+            if not batch.num_rows:
+                continue
+            solutions, growth = money_weighted_growth(*_sorted_lists(batch.column("flows"), "days", "flow"))
+            yield pa.record_batch({
+                "account": batch.column("account"), "year": batch.column("year"),
+                "solutions": pa.array(solutions), "growth": pa.array(growth, mask=solutions != 1),
             })
 
-    return lists.mapInPandas(solve, "account string, year int, solutions long, growth double")
+    return lists.mapInArrow(solve, "account string, year int, solutions long, growth double")
 
 
 def filled_prices(days: np.ndarray, at: np.ndarray, price: np.ndarray) -> np.ndarray:

@@ -174,7 +174,10 @@ def asset_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def money_weighted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return performance.money_weighted_returns(silver(spark, tables_dir))
+    """Store silver once, as flows, holdings and prices each read it."""
+    lake = run_lake(spark, "returns")
+    lake.replace(silver(spark, tables_dir), "silver/transactions")
+    return performance.money_weighted_returns(lake.read("silver/transactions", SILVER))
 
 
 def account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
