@@ -65,3 +65,14 @@ def test_labels_are_never_broadcast(spark, capsys):
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+
+
+def test_links_need_no_trade_ids(spark, capsys):
+    # Made-up trades that differ only in which value is missing.
+    silver = _silver(spark, [("a.txt", 1, "X", 1), ("b.txt", 1, "X", 1), ("c.txt", 1, None, 1)])
+    edges = linking.note_links(silver)
+    edges.explain()
+    assert "to_json" not in capsys.readouterr().out
+    assert [tuple(r) for r in edges.collect()] == [("b.txt", "a.txt")]
+    swapped = silver.selectExpr("*").drop("asset", "operation").selectExpr("*", "if(source_file = 'a.txt', 'X', null) asset", "if(source_file = 'a.txt', null, 'X') operation")
+    assert linking.note_links(swapped.where("source_file < 'c'")).count() == 0

@@ -48,6 +48,12 @@ def _canonical(name: str) -> Column:
     return col
 
 
+def trade_hashes(columns: tuple[str, ...] = TRADE_ID_COLUMNS) -> list[Column]:
+    """Two 64-bit hashes that are equal for two rows when their trade ids are: much quicker to work out, for comparisons within one job."""
+    values = [*(_canonical(c) for c in columns), *(F.isnull(c) for c in columns)]  # a hash passes over nulls
+    return [F.xxhash64(F.lit(seed), *values).alias(f"trade_hash_{seed}") for seed in (1, 2)]
+
+
 def trade_id(columns: tuple[str, ...] = TRADE_ID_COLUMNS) -> Column:
     """Content-derived trade id.
 

@@ -15,16 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.keys import trade_id
+from tradelake.functions.keys import trade_hashes
 
 
 def note_links(silver: DataFrame) -> DataFrame:
     """Edges ``(src, dst)`` between notes that share a trade id, as star edges to a hub."""
-    rows = silver.select(trade_id().alias("trade_id"), "source_file").distinct()
-    hubs = rows.groupBy("trade_id").agg(
+    hashes = trade_hashes()
+    trade = silver.select(*hashes).columns
+    rows = silver.select(*hashes, "source_file").distinct()
+    hubs = rows.groupBy(*trade).agg(
         F.min("source_file").alias("hub"), F.count(F.lit(1)).alias("_notes")
     ).where(F.col("_notes") >= 2)
-    star = rows.join(hubs.select("trade_id", "hub"), "trade_id").where(
+    star = rows.join(hubs.select(*trade, "hub"), trade).where(
         F.col("source_file") != F.col("hub")
     )
     return star.select(F.col("source_file").alias("src"), F.col("hub").alias("dst")).distinct()
