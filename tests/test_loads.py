@@ -152,3 +152,21 @@ def test_stopped_load_is_finished_before_the_next_one(spark, sf_small):
     whole.load(second, "b")
     ids = lambda s: sorted(r.trade_id for r in s.fact().select("trade_id").collect())
     assert ids(store) == ids(whole)
+
+
+def test_whole_rows_are_not_shuffled_for_a_few_ids(spark, batches, capsys):
+    _, parts = batches
+    store = _store(spark)
+    store.load(parts[0], "first", order_col=BATCH_COL)
+    plans, replace = [], store.lake.replace
+
+    def keep_plan(df, name, *rest):
+        if name.endswith("fact_months"):
+            capsys.readouterr()
+            df.explain()
+            plans.append(capsys.readouterr().out)
+        replace(df, name, *rest)
+
+    store.lake.replace = keep_plan
+    store.load(parts[1], "second", order_col=BATCH_COL)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]

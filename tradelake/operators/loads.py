@@ -135,11 +135,11 @@ class GoldStore:
             self._mark(load_id, "dimensions", on_step)
 
         if "fact_staged" not in done:
-            self.lake.replace(self._merged_months(batch, retracted), months_path, ["trade_month"])
+            self.lake.replace(self._merged_months(batch, retracted, load_id), months_path, ["trade_month"])
             self._mark(load_id, "fact_staged", on_step)
 
         merged = self.lake.read(months_path, FACT_STORED)
-        self.lake.replace_partitions(merged, self.FACT, ["trade_month"])
+        self.lake.replace_partitions(merged, self.FACT, ["trade_month"], grouped=True)
         self._mark(load_id, "committed", on_step)
         if load_id in self._staged:
             self.lake.remove(f"gold/_staging/{load_id}")
@@ -157,20 +157,34 @@ class GoldStore:
         new = members.join(stored, members[col].eqNullSafe(F.col("_stored")), "left_anti")
         self.lake.append(new.select(*DIM_HASH[name].fieldNames()), f"gold/dim_{name}")
 
-    def _merged_months(self, batch: DataFrame, retracted: DataFrame) -> DataFrame:
-        """New contents of every trade month that the load touches."""
+    def _merged_months(self, batch: DataFrame, retracted: DataFrame, load_id: str) -> DataFrame:
+        """New contents of every trade month that the load touches.
+
+        Few ids come back as a rule. They are found from ids alone and stored
+        first, so that Spark knows their size when it joins whole rows with
+        them: these are not shuffled unless the ids are many.
+        """
         # Each id keeps the rows of the latest batch that holds it. The
         # partial aggregate runs before the shuffle, so a hot id is combined
         # inside each task.
-        last = batch.groupBy("trade_id").agg(F.max("_order").alias("_last"))
-        latest = batch.join(last, "trade_id").where(F.col("_order") == F.col("_last"))
+        orders = batch.groupBy("trade_id").agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
+        repeated = self._store_ids(orders.where(F.col("_first") < F.col("_last")).drop("_first"), load_id, "repeated")
+        latest = batch.where(F.col("_order").isNotNull()).join(repeated, "trade_id", "left").where(
+            F.col("_last").isNull() | (F.col("_order") == F.col("_last"))
+        )
         # Months of a load are bounded by the calendar span of its batches.
         months = [r.trade_month for r in batch.unionByName(retracted).select("trade_month").distinct().collect()]
         stored = self.lake.read_or_empty(self.FACT, FACT_STORED).where(F.col("trade_month").isin(months))
-        kept = stored.join(last.select("trade_id"), "trade_id", "left_anti")
-        kept = kept.join(retracted.select("trade_id"), "trade_id", "left_anti")
+        loaded = batch.select("trade_id").unionByName(retracted.select("trade_id"))
+        back = stored.select("trade_id").join(loaded, "trade_id", "left_semi").distinct()
+        kept = stored.join(self._store_ids(back, load_id, "replaced"), "trade_id", "left_anti")
         return kept.unionByName(latest.select(*FACT_STORED.fieldNames()))
 
+    def _store_ids(self, ids: DataFrame, load_id: str, name: str) -> DataFrame:
+        path = f"gold/_staging/{load_id}/{name}_ids"
+        self.lake.replace(ids, path)
+        return self.lake.read(path, ids.schema)
+
 
 def _staged_rows(silver: DataFrame, order: Column, retracted: bool) -> DataFrame:
     """Fact rows of a load with the natural members behind their keys and their trade month."""
