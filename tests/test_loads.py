@@ -170,3 +170,18 @@ def test_whole_rows_are_not_shuffled_for_a_few_ids(spark, batches, capsys):
     store.lake.replace = keep_plan
     store.load(parts[1], "second", order_col=BATCH_COL)
     assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
+def test_staged_months_are_swapped_in_without_a_shuffle(spark, batches, monkeypatch):
+    _, parts = batches
+    store = _store(spark)
+    swapped, swap = [], store.lake.replace_partitions
+
+    def note_swap(df, name, partition_by, grouped=False):
+        swapped.append((name, grouped))
+        swap(df, name, partition_by, grouped)
+
+    monkeypatch.setattr(store.lake, "replace_partitions", note_swap)
+    store.load(parts[0], "first", order_col=BATCH_COL)
+    assert swapped == [(store.FACT, True)]
+    assert store.fact().count() > 0
