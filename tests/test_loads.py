@@ -185,3 +185,19 @@ def test_staged_months_are_swapped_in_without_a_shuffle(spark, batches, monkeypa
     store.load(parts[0], "first", order_col=BATCH_COL)
     assert swapped == [(store.FACT, True)]
     assert store.fact().count() > 0
+
+
+def test_stored_rows_of_touched_months_are_not_shuffled(spark, batches, monkeypatch):
+    _, parts = batches
+    store = _store(spark)
+    store.load(parts[0], "first", order_col=BATCH_COL)
+    copied, replace = [], store.lake.replace
+
+    def note_copied(df, name, partition_by=None, grouped=None, **rest):
+        if name.endswith("fact_months"):
+            copied.append(grouped.count())
+        replace(df, name, partition_by, grouped, **rest)
+
+    monkeypatch.setattr(store.lake, "replace", note_copied)
+    store.load(parts[1], "second", order_col=BATCH_COL)
+    assert len(copied) == 1 and copied[0] > 0

@@ -135,7 +135,8 @@ class GoldStore:
             self._mark(load_id, "dimensions", on_step)
 
         if "fact_staged" not in done:
-            self.lake.replace(self._merged_months(batch, retracted, load_id), months_path, ["trade_month"])
+            latest, kept = self._merged_months(batch, retracted, load_id)
+            self.lake.replace(latest, months_path, ["trade_month"], kept)
             self._mark(load_id, "fact_staged", on_step)
 
         merged = self.lake.read(months_path, FACT_STORED)
@@ -157,8 +158,8 @@ class GoldStore:
         new = members.join(stored, members[col].eqNullSafe(F.col("_stored")), "left_anti")
         self.lake.append(new.select(*DIM_HASH[name].fieldNames()), f"gold/dim_{name}")
 
-    def _merged_months(self, batch: DataFrame, retracted: DataFrame, load_id: str) -> DataFrame:
-        """New contents of every trade month that the load touches.
+    def _merged_months(self, batch: DataFrame, retracted: DataFrame, load_id: str) -> tuple[DataFrame, DataFrame | None]:
+        """New contents of every trade month that the load touches: its own rows, and stored ones that stay.
 
         Few ids come back as a rule. They are found from ids alone and stored
         first, so that Spark knows their size when it joins whole rows with
@@ -166,19 +167,22 @@ class GoldStore:
         """
         # Each id keeps the rows of the latest batch that holds it. The
         # partial aggregate runs before the shuffle, so a hot id is combined
-        # inside each task.
-        orders = batch.groupBy("trade_id").agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
-        repeated = self._store_ids(orders.where(F.col("_first") < F.col("_last")).drop("_first"), load_id, "repeated")
-        latest = batch.where(F.col("_order").isNotNull()).join(repeated, "trade_id", "left").where(
+        # inside each task. Ids are moved as bytes, half as long as their text.
+        id_bytes, id_text = F.unhex("trade_id").alias("_id"), F.lower(F.hex("_id")).alias("trade_id")
+        orders = batch.groupBy(id_bytes).agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
+        repeated = orders.where(F.col("_first") < F.col("_last")).select(id_text, "_last")
+        latest = batch.where(F.col("_order").isNotNull()).join(self._store_ids(repeated, load_id, "repeated"), "trade_id", "left").where(
             F.col("_last").isNull() | (F.col("_order") == F.col("_last"))
-        )
+        ).select(*FACT_STORED.fieldNames())
         # Months of a load are bounded by the calendar span of its batches.
         months = [r.trade_month for r in batch.unionByName(retracted).select("trade_month").distinct().collect()]
         stored = self.lake.read_or_empty(self.FACT, FACT_STORED).where(F.col("trade_month").isin(months))
-        loaded = batch.select("trade_id").unionByName(retracted.select("trade_id"))
-        back = stored.select("trade_id").join(loaded, "trade_id", "left_semi").distinct()
+        if stored.isEmpty():
+            return latest, None
+        loaded = batch.select(id_bytes).unionByName(retracted.select(id_bytes))
+        back = stored.select(id_bytes).join(loaded, "_id", "left_semi").distinct().select(id_text)
         kept = stored.join(self._store_ids(back, load_id, "replaced"), "trade_id", "left_anti")
-        return kept.unionByName(latest.select(*FACT_STORED.fieldNames()))
+        return latest, kept.select(*FACT_STORED.fieldNames())
 
     def _store_ids(self, ids: DataFrame, load_id: str, name: str) -> DataFrame:
         path = f"gold/_staging/{load_id}/{name}_ids"
