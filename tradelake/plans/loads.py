@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tradelake.functions.keys import TRADE_ID_COLUMNS
 from tradelake.functions.names import trade_month, utc_date
 from tradelake.operators.allocation import allocate_trades
 from tradelake.operators.gold import DIMENSIONS
@@ -21,9 +22,9 @@ BATCH_COL = "batch_date"
 
 
 def silver_with_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver of the typed feed with ``batch_date``, the UTC date its note arrived."""
+    """What gold takes from silver of the typed feed, with ``batch_date``, the UTC date its note arrived."""
     rows = allocate_trades(tables.note_trades(spark, tables_dir), keep=["ingested_at"])
-    return rows.withColumn(BATCH_COL, utc_date(F.col("ingested_at"))).drop("ingested_at")
+    return rows.select("source_file", *TRADE_ID_COLUMNS, utc_date(F.col("ingested_at")).alias(BATCH_COL))
 
 
 def arrivals(rows: DataFrame) -> list[DataFrame]:
