@@ -108,3 +108,20 @@ def test_yearly_runs_over_the_note_table(spark, sf_small):
     got = sorted((r.asset, r.quantity, r.allocated_total_cost is None, r.allocated_total_cost or 0.0) for r in scheduled_lake_runs(spark, sf_small).collect())
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert [g[3] for g in got] == pytest.approx([w[3] for w in want], rel=1e-9)
+
+
+def test_a_run_parses_only_new_and_changed_files(spark, stored, monkeypatch):
+    parsed = []
+
+    def parse(rows, *rest):
+        parsed.append(sorted(r.file_path for r in rows.select("file_path").collect()))
+        return parse_note_rows(rows, *rest)
+
+    monkeypatch.setattr("tradelake.plans.scheduled.notes.parse_note_rows", parse)
+    stored.run(files(spark, *FIRST), "monday")
+    stored.run(files(spark, *SECOND), "tuesday")
+    corrected = [("a", "n2.txt", 2, note(("GAMA", 6))) if f[1] == "n2.txt" else f for f in SECOND]
+    stored.run(files(spark, *corrected), "wednesday")
+    assert parsed[1:] == [["/notes/a/n3.txt", "/notes/b/bad.txt", "/notes/b/n1.txt"], ["/notes/a/n2.txt"]]
+    assert trades(stored.silver()) == sorted([*AFTER[:3], ("GAMA", 6, 1.0)])
+    assert trades(stored.gold_trades()) == sorted([*GOLD, ("GAMA", 6, 1.0)])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tradelake.functions.keys import trade_id
+from tradelake.functions.keys import trade_hashes
 from tradelake.functions.names import trade_month, utc_date
 from tradelake.operators import notes
 from tradelake.operators.deliveries import replaced_files
@@ -19,7 +19,10 @@ from tradelake.sources.schemas import FEES, NOTE_SILVER, REJECTS, with_field
 
 SILVER_TABLE = "silver/note_transactions"
 REJECTS_TABLE = "silver/rejected_notes"
-_STORED = with_field(NOTE_SILVER, "trade_month", StringType())
+# What each run found: its note files and their versions, and which files it no longer has as the run before had them.
+FILES_TABLE = "silver/_note_files"
+_STORED = with_field(with_field(NOTE_SILVER, "parsed_by", StringType()), "trade_month", StringType())
+_VERSIONS = "file_path string, time long, version long"
 _PARSED = ["file_path", "source_file", "trading_date", "brokerage", *FEES, "trades", "reason"]
 
 
@@ -31,7 +34,7 @@ class NoteLake:
         self.gold = GoldStore(spark, root)
 
     def silver(self) -> DataFrame:
-        return self.lake.read_published(SILVER_TABLE, _STORED).drop("trade_month")
+        return self.lake.read_published(SILVER_TABLE, _STORED).drop("parsed_by", "trade_month")
 
     def rejected_notes(self) -> DataFrame:
         return self.lake.read_published(REJECTS_TABLE, REJECTS)
@@ -51,32 +54,76 @@ class NoteLake:
         if last != run_id:
             if last:
                 self._load_gold(last, no_hook)  # a run that stopped before must reach gold while its silver is there
-            # Few files were replaced, so their paths fit a broadcast and the texts are not shuffled.
-            latest = files.join(replaced_files(files), "file_path", "left_anti")
-            parsed = notes.parse_note_rows(latest.select("file_path", "source_file", "text")).select(*_PARSED)
+            new, changed = self._new_files(files, run_id, last)
+            parsed = notes.parse_note_rows(new.select("file_path", "source_file", "text")).select(*_PARSED)
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                self.lake.publish(notes.rejected_notes(parsed), REJECTS_TABLE, run_id, REJECTS, allow_empty=True)
-                rows = notes.note_silver(parsed).withColumn("trade_month", trade_month(F.col("trading_date")))
-                if not self.lake.publish(rows, SILVER_TABLE, run_id, _STORED, ["trade_month"]):
+                rejects = notes.rejected_notes(parsed)
+                rows = notes.note_silver(parsed).withColumn("parsed_by", F.lit(run_id)).withColumn("trade_month", trade_month(F.col("trading_date")))
+                kept = None
+                if changed is not None:
+                    rejects = rejects.unionByName(_of_other_files(self.rejected_notes(), changed))
+                    kept = _of_other_files(self.lake.read_published(SILVER_TABLE, _STORED), changed)
+                self.lake.publish(rejects, REJECTS_TABLE, run_id, REJECTS, allow_empty=True)
+                if not self.lake.publish(rows, SILVER_TABLE, run_id, _STORED, ["trade_month"], grouped=kept):
                     return
             finally:
                 parsed.unpersist()
             on_step(run_id, "silver")
         self._load_gold(run_id, on_step)
 
+    def _new_files(self, files: DataFrame, run_id: str, last: str | None) -> tuple[DataFrame, DataFrame | None]:
+        """Files to parse, and the paths of stored files that are gone or differ now; None if nothing stored can be kept.
+
+        Files later than all of the last run are new. The others are compared by a hash of their contents, without moving texts.
+        """
+        folder = f"{FILES_TABLE}/{run_id}"
+        # Few files were replaced, so their paths fit a broadcast and the texts are not shuffled.
+        self.lake.replace(replaced_files(files), f"{folder}/replaced")
+        latest = files.join(self.lake.read(f"{folder}/replaced"), "file_path", "left_anti")
+        time = F.unix_micros("modified_at")
+        version = F.xxhash64("source_file", "modified_at", "text")
+        self.lake.replace(latest.select("file_path", time.alias("time"), version.alias("version")), f"{folder}/versions")
+        # A run that stopped halfway, or had no trades, leaves rejected notes that don't belong to silver.
+        before = self.lake.read_or_empty(f"{FILES_TABLE}/{last}/versions", _VERSIONS)
+        if not last or self.lake.published_run(REJECTS_TABLE) != last or before.isEmpty():
+            return latest, None
+        now = self.lake.read(f"{folder}/versions", _VERSIONS)
+        newest = before.agg(F.max("time")).first()[0]
+        later = lambda at: F.coalesce(at > F.lit(newest).cast("long"), F.lit(False))
+        versions = now.withColumn("more", F.lit(1)).unionByName(before.withColumn("more", F.lit(-1))).groupBy("file_path").agg(
+            F.sum("more").alias("more"), F.bit_xor("version").alias("differs"), F.bool_and(later(F.col("time"))).alias("later")
+        )
+        self.lake.replace(versions.where("not later and (more <> 0 or differs <> 0)").select("file_path"), f"{folder}/changed")
+        changed = self.lake.read(f"{folder}/changed")
+        marked = latest.join(changed.withColumn("_changed", F.lit(True)), "file_path", "left")
+        return marked.where(later(time) | F.col("_changed") | F.col("file_path").isNull()), changed
+
     def _load_gold(self, run_id: str, on_step: StepHook) -> None:
-        """Load the trades of a run's silver that differ from the run before.
+        """Load the trades that a run parsed, and those kept from earlier runs that share an id with a trade that came or went.
 
-        A trade's id stands for all that gold holds of it. Gold therefore has the right rows of every id that occurs as often as
-        before, and only months with other trades are written.
+        A trade's id stands for all that gold holds of it. Gold therefore has the right rows of every other id,
+        and only months with other trades are written.
         """
         if "committed" in self.gold.steps_done(run_id):
             return
-        now = self.silver().withColumn("_id", trade_id())
-        before = self.lake.read_replaced(SILVER_TABLE, _STORED).select(trade_id().alias("_id"), F.lit(-1).alias("more"))
-        changed = now.select("_id", F.lit(1).alias("more")).unionByName(before).groupBy("_id").agg(F.sum("more").alias("more"))
-        self.gold.load(now.join(changed.where("more <> 0"), "_id", "left_semi").drop("_id"), run_id, on_step=on_step)
+        now = self.lake.read_published(SILVER_TABLE, _STORED)
+        rows, folder = now.where(F.col("parsed_by") == run_id), f"{FILES_TABLE}/{run_id}"
+        kept = now.where(F.col("parsed_by") != run_id)
+        if not kept.isEmpty():
+            hashes, before = trade_hashes(), self.lake.read_replaced(SILVER_TABLE, _STORED)
+            went = before.join(self.lake.read(f"{folder}/changed"), "file_path", "left_semi")
+            moved = rows.select(*hashes).unionByName(went.select(*hashes))
+            # The few shared ids are found from hashes alone and stored, so that whole rows are not shuffled for them.
+            names = moved.columns
+            self.lake.replace(kept.select(*hashes).join(moved, names, "left_semi").distinct(), f"{folder}/shared")
+            rows = rows.unionByName(kept.select("*", *hashes).join(self.lake.read(f"{folder}/shared"), names, "left_semi").drop(*names))
+        self.gold.load(rows.drop("parsed_by", "trade_month"), run_id, on_step=on_step)
+
+
+def _of_other_files(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Stored rows of files that stayed as they were; a file without a path is always parsed again."""
+    return stored.where(F.col("file_path").isNotNull()).join(changed, "file_path", "left_anti").select(*stored.columns)
 
 
 def scheduled_lake_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
