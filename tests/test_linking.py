@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from tradelake.operators import linking
 from tradelake.operators.audits import with_trade_id
+from tradelake.sources.lake import ensure_checkpoint_dir
 from tradelake.sources.schemas import SILVER
 
 
@@ -67,6 +68,22 @@ def test_labels_are_never_broadcast(spark, capsys):
     assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
 
 
+def test_few_labels_are_stored_in_few_files(spark):
+    ensure_checkpoint_dir(spark)
+    edges = spark.createDataFrame([(i + 1, i) for i in range(200) if i % 10], "src long, dst long")
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = linking.connected_components(edges)
+        assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert {tuple(r) for r in found.collect()} == {(i, (i - 1) // 10 * 10 + 1) for i in range(1, 201)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_links_need_no_trade_ids(spark, capsys):
     # Made-up trades that differ only in which value is missing.
     silver = _silver(spark, [("a.txt", 1, "X", 1), ("b.txt", 1, "X", 1), ("c.txt", 1, None, 1)])
